@@ -1,51 +1,60 @@
-"""Gradient-boosted regression trees on Spark MLlib with patience-based early stopping.
-
-MLlib's ``GBTRegressor`` grows trees level by level and has no leaf cap, so a
-32-leaf budget maps to ``maxDepth=5``; its squared-error gradient is twice the
-residual, so a shrinkage of 0.05 maps to ``stepSize=0.025``.  A fraction of
-features per tree maps to the per-node ``featureSubsetStrategy``.
-
-Early stopping with patience: boosting is sequential and every round is
-seeded by its index, so the first ``r`` trees of a longer fit are the trees
-of a fit with ``r`` rounds.  The fit therefore starts with a small budget,
-reads the per-round validation error with ``evaluateEachIteration`` and only
-doubles the budget when the patience window has not yet closed.  The chosen
-round count is then fitted exactly.
+"""Gradient-boosted regression trees on Spark MLlib, boosted from the mean.
+
+The forecast and baseline models boost on squared error starting from the
+training mean, with every tree shrunk by the learning rate, and stop
+``patience`` rounds after the last improvement on a validation frame.
+MLlib's ``GBTRegressor`` differs on two points that matter on small or weak
+signals: its first tree enters at full weight, and it cannot stop with
+patience.  So each round here fits one MLlib tree (a one-tree
+``RandomForestRegressor`` without bootstrap, which keeps per-node feature
+sampling) to the current residuals on the cluster, and the driver only keeps
+the fitted trees and one error value per round.
+
+Mapping of settings: 32 leaves become ``maxDepth=5``; a fraction of features
+per tree becomes the per-node ``featureSubsetStrategy``; the customary
+minimum of 20 rows per leaf becomes ``minInstancesPerNode=20``.
+
+Each round adds one projection to the training frames; they are cached per
+round and checkpointed to the shared work folder every few rounds, which cuts
+the lineage and lets a lost executor resume from the last checkpoint.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    step_size: float = 0.025
+    learning_rate: float = 0.05
     max_depth: int = 5
     feature_subset: str = "0.7"
-    subsampling_rate: float = 1.0
     seed: int = 36
     max_rounds: int = 3000
     patience: int = 100
-    first_budget: int = 200
     max_bins: int = 32
-    min_instances_per_node: int = 1
+    min_instances_per_node: int = 20
+    checkpoint_every: int = 10
 
     def with_rounds(self, rounds: int) -> "BoostingSettings":
         return replace(self, max_rounds=rounds)
 
 
-# Settings of the forecast model: shrinkage 0.05, 32 leaves, 70% of features, seed 36.
+# Forecast model: shrinkage 0.05, 32 leaves, 70% of features per tree, seed 36,
+# up to 3000 rounds with a patience of 100.
 FORECAST_SETTINGS = BoostingSettings()
 
-# Settings of the baseline model: shrinkage 0.005, depth 13, 300 trees.
+# Baseline model: shrinkage 0.005, depth 13, 300 trees, all features.
 BASELINE_SETTINGS = BoostingSettings(
-    step_size=0.0025, max_depth=13, feature_subset="all", seed=36, max_rounds=300, patience=0, first_budget=300
+    learning_rate=0.005, max_depth=13, feature_subset="all", seed=36, max_rounds=300, patience=0
 )
 
 
@@ -54,33 +63,68 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, array_to_vector(F.col(col)))
 
 
-def regressor(settings: BoostingSettings, rounds: int, label: str, features: str = "features") -> GBTRegressor:
-    return GBTRegressor(
+@dataclass
+class BoostedTrees:
+    """``init + learning_rate * sum(tree(x))`` over the fitted trees."""
+
+    init: float
+    learning_rate: float
+    trees: list[RandomForestRegressionModel] = field(default_factory=list)
+
+    @property
+    def rounds(self) -> int:
+        return len(self.trees)
+
+    def prefix(self, rounds: int) -> "BoostedTrees":
+        """The model after its first ``rounds`` trees."""
+        return BoostedTrees(self.init, self.learning_rate, self.trees[:rounds])
+
+    def predict(self, df: DataFrame, out: str = "prediction", features: str = "features") -> DataFrame:
+        cur = df.withColumn("_f", F.lit(float(self.init)))
+        for i, tree in enumerate(self.trees):
+            cur = _add_tree(cur, tree, self.learning_rate, features)
+            if (i + 1) % 50 == 0:
+                cur = cur.checkpoint(eager=True)
+        return cur.withColumnRenamed("_f", out)
+
+    def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
+        """Write every tree and a metadata line; the path must not exist yet."""
+        meta = {"init": self.init, "learning_rate": self.learning_rate, "rounds": self.rounds}
+        meta.update(extra or {})
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").text(
+            f"{path}/metadata"
+        )
+        for i, tree in enumerate(self.trees):
+            tree.write().save(f"{path}/trees/{i:05d}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> tuple["BoostedTrees", dict]:
+        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+        trees = [RandomForestRegressionModel.load(f"{path}/trees/{i:05d}") for i in range(meta["rounds"])]
+        return BoostedTrees(meta["init"], meta["learning_rate"], trees), meta
+
+
+def _add_tree(df: DataFrame, tree: RandomForestRegressionModel, rate: float, features: str) -> DataFrame:
+    scored = tree.setFeaturesCol(features).setPredictionCol("_t").transform(df)
+    return scored.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
+
+
+def _tree_learner(settings: BoostingSettings, round_index: int, label: str, features: str) -> RandomForestRegressor:
+    return RandomForestRegressor(
         featuresCol=features,
         labelCol=label,
-        predictionCol="prediction",
-        lossType="squared",
-        maxIter=rounds,
-        stepSize=settings.step_size,
-        maxDepth=settings.max_depth,
+        predictionCol="_t",
+        numTrees=1,
+        bootstrap=False,
+        subsamplingRate=1.0,
         featureSubsetStrategy=settings.feature_subset,
-        subsamplingRate=settings.subsampling_rate,
-        seed=settings.seed,
+        maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node,
-        cacheNodeIds=True,
+        seed=settings.seed + round_index,
     )
 
 
-def fit(train: DataFrame, settings: BoostingSettings, rounds: int, label: str) -> GBTRegressionModel:
-    return regressor(settings, rounds, label).fit(train)
-
-
-def rmse_curve(model: GBTRegressionModel, df: DataFrame) -> list[float]:
-    """Root mean squared error of the first ``r`` trees, for every ``r``."""
-    return [float(v) ** 0.5 for v in model.evaluateEachIteration(df, "squared")]
-
-
 @dataclass(frozen=True)
 class StopResult:
     best_round: int
@@ -106,48 +150,93 @@ def early_stop(valid_rmse: list[float], patience: int) -> StopResult:
     return StopResult(best_round, best, stopped)
 
 
-def window_closed(stop: StopResult, fitted: int, patience: int) -> bool:
-    return stop.stopped_round - stop.best_round >= patience and stop.stopped_round <= fitted
-
-
 @dataclass
-class EarlyStoppedFit:
-    model: GBTRegressionModel
-    rounds_fitted: int
+class BoostingRun:
+    """All fitted trees, the per-round errors and the early-stopping decision."""
+
+    model: BoostedTrees
     train_rmse: list[float]
     valid_rmse: list[float]
-    stop: StopResult
-
-
-def fit_early_stopped(
-    train: DataFrame, valid: DataFrame, settings: BoostingSettings, label: str
-) -> EarlyStoppedFit:
-    """Fit with doubling budgets until the patience window closes or the budget is spent."""
-    budget = min(settings.first_budget, settings.max_rounds)
-    while True:
-        model = fit(train, settings, budget, label)
-        valid_curve = rmse_curve(model, valid)
-        stop = early_stop(valid_curve, settings.patience)
-        if window_closed(stop, budget, settings.patience) or budget >= settings.max_rounds:
-            train_curve = rmse_curve(model, train)
-            return EarlyStoppedFit(model, budget, train_curve, valid_curve, stop)
-        budget = min(budget * 2, settings.max_rounds)
-
-
-def truncated(fitted: EarlyStoppedFit, train: DataFrame, settings: BoostingSettings, label: str) -> GBTRegressionModel:
-    """The model after the chosen round count: the same fit, stopped there."""
-    if fitted.stop.best_round == fitted.rounds_fitted:
-        return fitted.model
-    return fit(train, settings, fitted.stop.best_round, label)
-
-
-def node_table(model_path: str, spark) -> DataFrame:
-    """Internal nodes of a saved tree ensemble: feature index, gain and row count."""
-    nodes = spark.read.parquet(f"{model_path}/data")
-    return nodes.where(F.col("nodeData.split.featureIndex") >= 0).where(
-        F.col("nodeData.leftChild") >= 0
-    ).select(
-        F.col("treeID"),
+    stop: StopResult | None
+    eval_rmse: dict[str, list[float]] = field(default_factory=dict)
+
+    @property
+    def best(self) -> BoostedTrees:
+        return self.model.prefix(self.stop.best_round) if self.stop else self.model
+
+
+def boost(
+    train: DataFrame,
+    settings: BoostingSettings,
+    label: str,
+    valid: DataFrame | None = None,
+    rounds: int | None = None,
+    features: str = "features",
+    eval_frames: dict[str, DataFrame] | None = None,
+) -> BoostingRun:
+    """Boost from the training mean, one MLlib tree per round.
+
+    With ``valid`` the loop stops ``patience`` rounds after the best
+    validation round (or at ``max_rounds``); without it, it fits ``rounds``
+    (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
+    too, so per-round errors on held-out folds need no extra fits.
+    """
+    checkpoint_root(train.sparkSession)
+    total = rounds or settings.max_rounds
+    init = float(train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0)
+    frames = {"train": train}
+    if valid is not None:
+        frames["valid"] = valid
+    frames.update(eval_frames or {})
+    cur = {
+        k: v.select(features, F.col(label).cast("double").alias("_y")).withColumn("_f", F.lit(init)).cache()
+        for k, v in frames.items()
+    }
+    model = BoostedTrees(init, settings.learning_rate)
+    curves: dict[str, list[float]] = {k: [] for k in cur}
+    stop = None
+    for m in range(total):
+        learner = _tree_learner(settings, m, "_r", features)
+        tree = learner.fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
+        model.trees.append(tree)
+        nxt = {}
+        for k, df in cur.items():
+            upd = _add_tree(df, tree, settings.learning_rate, features)
+            if (m + 1) % settings.checkpoint_every == 0:
+                upd = upd.checkpoint(eager=True)
+            else:
+                upd = upd.cache()
+            nxt[k] = upd
+        errs = _rmse_all(nxt)
+        for k, df in cur.items():
+            df.unpersist()
+        cur = nxt
+        for k in cur:
+            curves[k].append(errs[k])
+        if valid is not None:
+            stop = early_stop(curves["valid"], settings.patience)
+            if m + 1 - stop.best_round >= settings.patience:
+                break
+    for df in cur.values():
+        df.unpersist()
+    extra = {k: v for k, v in curves.items() if k not in ("train", "valid")}
+    return BoostingRun(model, curves["train"], curves.get("valid", []), stop, extra)
+
+
+def _rmse_all(frames: dict[str, DataFrame]) -> dict[str, float]:
+    """Root mean squared error of every frame in one job."""
+    parts = [df.select(F.lit(k).alias("_k"), F.pow(F.col("_y") - F.col("_f"), 2).alias("_e")) for k, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    row = union.agg(*[F.avg(F.when(F.col("_k") == k, F.col("_e"))).alias(k) for k in frames]).first()
+    return {k: float(row[k]) ** 0.5 if row[k] is not None else float("nan") for k in frames}
+
+
+def node_table(spark: SparkSession, model_path: str) -> DataFrame:
+    """Internal nodes of every saved tree: feature index, gain and row count."""
+    nodes = spark.read.parquet(f"{model_path}/trees/*/data")
+    return nodes.where(F.col("nodeData.leftChild") >= 0).select(
         F.col("nodeData.split.featureIndex").alias("feature_index"),
         F.col("nodeData.gain").alias("gain"),
         F.col("nodeData.rawCount").alias("rows"),
