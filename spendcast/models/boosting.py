@@ -22,6 +22,8 @@ the lineage and lets a lost executor resume from the last checkpoint.
 from __future__ import annotations
 
 import json
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -43,6 +45,7 @@ class BoostingSettings:
     max_bins: int = 32
     min_instances_per_node: int = 20
     checkpoint_every: int = 10
+    rows_per_partition: int = 200_000
 
     def with_rounds(self, rounds: int) -> "BoostingSettings":
         return replace(self, max_rounds=rounds)
@@ -58,6 +61,10 @@ BASELINE_SETTINGS = BoostingSettings(
 )
 
 
+# Trees are small; saving and loading them are independent jobs run side by side.
+IO_THREADS = 8
+
+
 def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     """MLlib reads dense vectors; the arrays carry no nulls after encoding."""
     return df.withColumn(col, array_to_vector(F.col(col)))
@@ -94,13 +101,16 @@ class BoostedTrees:
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").text(
             f"{path}/metadata"
         )
-        for i, tree in enumerate(self.trees):
-            tree.write().save(f"{path}/trees/{i:05d}")
+        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+            list(pool.map(lambda it: it[1].write().save(f"{path}/trees/{it[0]:05d}"), enumerate(self.trees)))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> tuple["BoostedTrees", dict]:
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        trees = [RandomForestRegressionModel.load(f"{path}/trees/{i:05d}") for i in range(meta["rounds"])]
+        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+            trees = list(
+                pool.map(lambda i: RandomForestRegressionModel.load(f"{path}/trees/{i:05d}"), range(meta["rounds"]))
+            )
         return BoostedTrees(meta["init"], meta["learning_rate"], trees), meta
 
 
@@ -179,26 +189,38 @@ def boost(
     With ``valid`` the loop stops ``patience`` rounds after the best
     validation round (or at ``max_rounds``); without it, it fits ``rounds``
     (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
-    too, so per-round errors on held-out folds need no extra fits.
+    too, so per-round errors on held-out folds need no extra fits.  Per-round
+    errors are only computed when a validation or evaluation frame is given.
     """
     checkpoint_root(train.sparkSession)
     total = rounds or settings.max_rounds
-    init = float(train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0)
+    stats = train.agg(F.avg(F.col(label).cast("double")), F.count(F.lit(1))).first()
+    init = float(stats[0] or 0.0)
+    # Tree fits cost a few jobs per level whatever the size, so small frames
+    # run on few partitions; large ones keep about rows_per_partition rows each.
+    parts = max(1, math.ceil(stats[1] / settings.rows_per_partition))
     frames = {"train": train}
     if valid is not None:
         frames["valid"] = valid
     frames.update(eval_frames or {})
+    track = len(frames) > 1
     cur = {
-        k: v.select(features, F.col(label).cast("double").alias("_y")).withColumn("_f", F.lit(init)).cache()
+        k: v.select(features, F.col(label).cast("double").alias("_y"))
+        .withColumn("_f", F.lit(init))
+        .repartition(parts)
+        .cache()
         for k, v in frames.items()
     }
     model = BoostedTrees(init, settings.learning_rate)
     curves: dict[str, list[float]] = {k: [] for k in cur}
     stop = None
+    stale: list[DataFrame] = []
     for m in range(total):
         learner = _tree_learner(settings, m, "_r", features)
         tree = learner.fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
         model.trees.append(tree)
+        for df in stale:
+            df.unpersist()
         nxt = {}
         for k, df in cur.items():
             upd = _add_tree(df, tree, settings.learning_rate, features)
@@ -207,17 +229,23 @@ def boost(
             else:
                 upd = upd.cache()
             nxt[k] = upd
-        errs = _rmse_all(nxt)
-        for k, df in cur.items():
-            df.unpersist()
+        if track:
+            errs = _rmse_all(nxt)
+            for k in nxt:
+                curves[k].append(errs[k])
+        # The previous frames are released once the new ones are materialized:
+        # by the error job when curves are tracked, else by the next tree fit.
+        stale = list(cur.values())
         cur = nxt
-        for k in cur:
-            curves[k].append(errs[k])
+        if track:
+            for df in stale:
+                df.unpersist()
+            stale = []
         if valid is not None:
             stop = early_stop(curves["valid"], settings.patience)
             if m + 1 - stop.best_round >= settings.patience:
                 break
-    for df in cur.values():
+    for df in stale + list(cur.values()):
         df.unpersist()
     extra = {k: v for k, v in curves.items() if k not in ("train", "valid")}
     return BoostingRun(model, curves["train"], curves.get("valid", []), stop, extra)
