@@ -70,26 +70,14 @@ def distinct_players(roster: DataFrame) -> DataFrame:
     return roster.select("role_id").distinct()
 
 
-def ingest_outcomes(log: DataFrame, key: str = "seq") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a raw log into kept rows, quarantined rows and per-outcome counts.
+def with_outcome(log: DataFrame, key: str = "seq") -> DataFrame:
+    """One row per ``seq``, tagged 'kept' or 'quarantined' (no player or no time).
 
-    Copies sharing ``seq`` are one event; of the remaining events those
-    without a player or time are quarantined.  The counts are one aggregate
-    over the per-``seq`` groups, so the three outcomes always add up to the
-    raw row count.
+    Copies sharing ``seq`` are one event, so deduplication comes first; the
+    shuffle is on ``seq`` and never skewed.
     """
-    ok = counted()
-    per_seq = log.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.max(ok.cast("int")).alias("_ok"),
-    )
-    counts = per_seq.agg(
-        F.coalesce(F.sum(F.when(F.col("_ok") == 1, 1)), F.lit(0)).cast("bigint").alias("kept"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate"),
-        F.coalesce(F.sum(F.when(F.col("_ok") == 0, 1)), F.lit(0)).cast("bigint").alias("quarantined"),
-    )
-    unique = log.dropDuplicates([key])
-    return unique.where(ok), unique.where(~ok), counts
+    outcome = F.when(counted(), F.lit("kept")).otherwise(F.lit("quarantined"))
+    return log.dropDuplicates([key]).withColumn("outcome", outcome)
 
 
 def event_days_all_logs(

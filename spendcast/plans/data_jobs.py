@@ -24,11 +24,12 @@ from spendcast.functions.columns import event_day as event_day_col
 from spendcast.operators import features as feat
 from spendcast.operators.cleaning import (
     dedupe_roster,
-    ingest_outcomes,
+    event_days_all_logs,
     read_counted,
     read_partitioned_by_day,
     read_week_rows,
     week_rows,
+    with_outcome,
     write_partitioned_by_day,
 )
 from spendcast.operators.windows import pay_history
@@ -113,26 +114,27 @@ CLEAN_ROSTER_SQL = "SELECT role_id, MIN(create_time) AS create_time FROM role_ro
 def ingest_game_logs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the six logs, drop copies, quarantine unkeyable rows, write both; count outcomes.
 
-    Kept rows of each log go to ``<out>/<log>/kept`` and quarantined rows to
-    ``<out>/<log>/quarantine``.  The returned table has one row per log and
-    outcome; the counts come from a single aggregate per log.
+    Each log is deduplicated once and written once, partitioned by outcome:
+    ``<out>/<log>/outcome=kept`` is the cleaned table and
+    ``<out>/<log>/outcome=quarantined`` the quarantine.  Counts come from the
+    written files and the raw file metadata, so no log is scanned twice.
     """
     root = out_dir or new_run_dir(spark, "ingest_game_logs")
-    counts = []
+    rows = []
     for name in ACTIVITY_LOGS:
-        kept, quarantined, tally = ingest_outcomes(read_table(spark, base_dir, name))
-        kept.write.mode("errorifexists").parquet(f"{root}/{name}/kept")
-        quarantined.write.mode("errorifexists").parquet(f"{root}/{name}/quarantine")
-        counts.append(
-            tally.select(
-                F.lit(name).alias("log"),
-                F.expr("stack(3, 'kept', kept, 'duplicate', duplicate, 'quarantined', quarantined) AS (outcome, rows)"),
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        raw = read_table(spark, base_dir, name)
+        with_outcome(raw).write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/{name}")
+        written = {
+            r["outcome"]: r["count"]
+            for r in spark.read.parquet(f"{root}/{name}").groupBy("outcome").count().collect()
+        }
+        kept, quarantined = written.get("kept", 0), written.get("quarantined", 0)
+        rows += [
+            (name, "kept", kept),
+            (name, "duplicate", raw.count() - kept - quarantined),
+            (name, "quarantined", quarantined),
+        ]
+    return spark.createDataFrame(rows, "log string, outcome string, rows bigint")
 
 
 INGEST_GAME_LOGS_SQL = " UNION ALL ".join(
@@ -152,15 +154,8 @@ INGEST_GAME_LOGS_SQL = " UNION ALL ".join(
 # --------------------------------------------------------------------------
 
 
-def _all_counted(spark: SparkSession, base_dir: str, logs=ACTIVITY_LOGS) -> DataFrame:
-    frames = [
-        read_counted(spark, base_dir, name).select(F.lit(name).alias("log"), "seq", "role_id", "dt")
-        for name in logs
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _all_counted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_days_all_logs(spark, base_dir, ACTIVITY_LOGS)
 
 
 def event_day(spark: SparkSession, base_dir: str) -> DataFrame:
