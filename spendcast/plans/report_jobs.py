@@ -264,3 +264,44 @@ SELECT role_id, legacy_day AS day,
 FROM a WHERE role_id IS NOT NULL AND legacy_day BETWEEN DATE '2025-03-02' AND DATE '2025-03-08'
 GROUP BY role_id, legacy_day
 """
+
+
+def heavy_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` players with the most counted rows in each log over the week, with their share.
+
+    Scripted or very active accounts decide how a log must be partitioned and
+    whether aggregations need salting; this report finds them.  Counts per
+    player use partial aggregation; each log's top ``k`` comes from a bounded
+    ``orderBy().limit()``, so no task ever holds all players of a log.
+    """
+    frames = []
+    for name in ACTIVITY_LOGS:
+        rows = read_week_rows(spark, base_dir, name, WEEK)
+        per_player = rows.groupBy("role_id").agg(F.count(F.lit(1)).alias("rows"))
+        total = rows.groupBy(F.lit(name).alias("log")).agg(F.count(F.lit(1)).alias("log_rows"))
+        top = top_k(per_player, "rows", "role_id", k, rank="rank").withColumn("log", F.lit(name))
+        frames.append(
+            top.join(total, "log").select(
+                "log",
+                "rank",
+                "role_id",
+                "rows",
+                (F.col("rows") / F.col("log_rows")).alias("share"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+HEAVY_ACCOUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+        SELECT '{name}' AS log,
+          CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, role_id) AS INTEGER) AS rank,
+          role_id, COUNT(*) AS rows,
+          COUNT(*) / SUM(COUNT(*)) OVER () AS share
+        FROM (SELECT DISTINCT * FROM {name} WHERE {_WEEK_WHERE}) GROUP BY role_id
+      ) WHERE rank <= 10"""
+    for name in ACTIVITY_LOGS
+)

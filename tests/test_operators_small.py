@@ -62,7 +62,7 @@ def test_null_only_group_and_outcome_counts(spark):
     assert out["exp_day_sum"] == 0 and out["exp_day_mean"] is None
     assert (out["fb_result0_count"], out["fb_result1_count"], out["fb_result2_count"]) == (2, None, 1)
     assert out["fb_id_day_count"] == 4 and out["fb_id_day_nunique"] == 3
-    assert out["fb_used_time_day_sum"] == 60 - 10 + 10 == 60
+    assert out["fb_used_time_day_sum"] == 60
     assert out["fb_used_time_day_mean"] == pytest.approx(60 / 3)
 
 

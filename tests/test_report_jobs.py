@@ -17,6 +17,7 @@ CASES = [
     (rj.rmsle_naive_forecast, rj.RMSLE_NAIVE_FORECAST_SQL),
     (rj.align_by_position, rj.ALIGN_BY_POSITION_SQL),
     (rj.legacy_session_features, rj.LEGACY_SESSION_FEATURES_SQL),
+    (rj.heavy_accounts, rj.HEAVY_ACCOUNTS_SQL),
 ]
 
 
