@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -135,6 +136,28 @@ def _tree_learner(settings: BoostingSettings, round_index: int, label: str, feat
     )
 
 
+class RoundLimit:
+    """A round limit that another thread may set while a boosting loop runs.
+
+    Boosting a frame is prefix-stable: every round is seeded by its index, so
+    the first ``r`` trees of a longer run are the run with ``r`` rounds.  A
+    loop can therefore start before its round count is known and be cut to it
+    later.
+    """
+
+    def __init__(self) -> None:
+        self._limit: int | None = None
+        self._lock = threading.Lock()
+
+    def set(self, rounds: int) -> None:
+        with self._lock:
+            self._limit = rounds
+
+    def reached(self, done: int) -> bool:
+        with self._lock:
+            return self._limit is not None and done >= self._limit
+
+
 @dataclass(frozen=True)
 class StopResult:
     best_round: int
@@ -183,6 +206,7 @@ def boost(
     rounds: int | None = None,
     features: str = "features",
     eval_frames: dict[str, DataFrame] | None = None,
+    limit: RoundLimit | None = None,
 ) -> BoostingRun:
     """Boost from the training mean, one MLlib tree per round.
 
@@ -191,6 +215,7 @@ def boost(
     (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
     too, so per-round errors on held-out folds need no extra fits.  Per-round
     errors are only computed when a validation or evaluation frame is given.
+    ``limit`` stops the loop once another thread has set a round count.
     """
     checkpoint_root(train.sparkSession)
     total = rounds or settings.max_rounds
@@ -216,6 +241,8 @@ def boost(
     stop = None
     stale: list[DataFrame] = []
     for m in range(total):
+        if limit is not None and limit.reached(m):
+            break
         learner = _tree_learner(settings, m, "_r", features)
         tree = learner.fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
         model.trees.append(tree)
@@ -251,6 +278,30 @@ def boost(
     return BoostingRun(model, curves["train"], curves.get("valid", []), stop, extra)
 
 
+def boost_with_refit(
+    train: DataFrame, valid: DataFrame, settings: BoostingSettings, label: str, features: str = "features"
+) -> tuple[BoostingRun, BoostedTrees]:
+    """Early-stopped boosting on ``train`` and a refit on ``valid`` with the chosen round count.
+
+    The refit does not depend on the training fit except for its length, so
+    it runs alongside it as a concurrent Spark job stream and is cut to the
+    best round once that is known.
+    """
+    limit = RoundLimit()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        refit = pool.submit(
+            boost, valid, settings, label, rounds=settings.max_rounds, features=features, limit=limit
+        )
+        try:
+            run = boost(train, settings, label, valid=valid, features=features)
+            limit.set(run.stop.best_round)
+        except BaseException:
+            limit.set(0)
+            raise
+        refitted = refit.result().model
+    return run, refitted.prefix(run.stop.best_round)
+
+
 def _rmse_all(frames: dict[str, DataFrame]) -> dict[str, float]:
     """Root mean squared error of every frame in one job."""
     parts = [df.select(F.lit(k).alias("_k"), F.pow(F.col("_y") - F.col("_f"), 2).alias("_e")) for k, df in frames.items()]

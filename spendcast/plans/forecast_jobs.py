@@ -90,7 +90,9 @@ def _fitted(spark: SparkSession, base_dir: str, settings: BoostingSettings = FOR
     st = _assembled(spark, base_dir, settings)
     if st.fitted is not None:
         return st
-    st.fitted = boosting.boost(_rows(st, "train", True), settings, "pay_log", valid=_rows(st, "valid", True))
+    st.fitted, st.refit = boosting.boost_with_refit(
+        _rows(st, "train", True), _rows(st, "valid", True), settings, "pay_log"
+    )
     st.model = st.fitted.best
     st.model_path = f"{st.root}/model"
     _save(spark, st.model, st.model_path, st.sentinels, st.names)
@@ -99,10 +101,8 @@ def _fitted(spark: SparkSession, base_dir: str, settings: BoostingSettings = FOR
 
 def _refitted(spark: SparkSession, base_dir: str, settings: BoostingSettings = FORECAST_SETTINGS) -> ForecastState:
     st = _fitted(spark, base_dir, settings)
-    if st.refit is not None:
+    if st.refit_path is not None:
         return st
-    refit = boosting.boost(_rows(st, "valid", True), settings, "pay_log", rounds=st.fitted.stop.best_round)
-    st.refit = refit.model
     st.refit_path = f"{st.root}/refit_model"
     _save(spark, st.refit, st.refit_path, st.sentinels, st.names)
     return st

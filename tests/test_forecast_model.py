@@ -88,3 +88,19 @@ def test_planted_signal_is_learned(spark):
     assert mse < 0.1 * 2.25
     assert run.train_rmse == sorted(run.train_rmse, reverse=True)
     assert all(t.featureImportances[0] >= t.featureImportances[1] for t in run.model.trees)
+
+
+def test_concurrent_refit_equals_sequential_refit(spark):
+    # Made-up rows for the test: a noisy step in feature 0, two windows.
+    train = [([float(i % 10), float((i * 3) % 7)], (1.0 if i % 10 >= 5 else 0.0) + (i % 3) * 0.1) for i in range(150)]
+    valid = [([float(i % 10), float((i * 5) % 7)], (1.0 if i % 10 >= 4 else 0.0) + (i % 4) * 0.1) for i in range(150)]
+    schema = "features array<double>, label double"
+    tr = boosting.as_vectors(spark.createDataFrame(train, schema))
+    va = boosting.as_vectors(spark.createDataFrame(valid, schema))
+    settings = BoostingSettings(learning_rate=0.3, max_rounds=40, patience=5, feature_subset="all", min_instances_per_node=5)
+    run, refit = boosting.boost_with_refit(tr, va, settings, "label")
+    assert refit.rounds == run.stop.best_round
+    alone = boosting.boost(va, settings, "label", rounds=run.stop.best_round).model
+    a = [r["prediction"] for r in refit.predict(va).collect()]
+    b = [r["prediction"] for r in alone.predict(va).collect()]
+    assert a == b
