@@ -87,19 +87,6 @@ def temporal_splits(
     )
 
 
-def next_day_label(panel: DataFrame, anchors: Sequence[_dt.date]) -> DataFrame:
-    """Each player's pay on the day after every anchor, 0 when idle, and its log."""
-    w = Window.partitionBy("role_id").orderBy("day")
-    labelled = panel.select(
-        "role_id",
-        F.col("day").alias("anchor"),
-        F.lead(F.col("pay_sum_day"), 1).over(w).cast("double").alias("pay"),
-    )
-    return labelled.where(F.col("anchor").isin(list(anchors))).select(
-        "role_id", "anchor", "pay", log_target("pay").alias("pay_log")
-    )
-
-
 def pay_history(
     players: DataFrame,
     daily_pay: DataFrame,

@@ -1,21 +1,48 @@
-"""Readers for the raw tables, one Parquet dataset per table under a folder."""
+"""Readers for the raw tables, one dataset per table under a folder.
+
+Tables are Parquet (``<name>.parquet``) by default.  Setting the session
+option ``spendcast.source.format`` to ``csv`` makes every job read headered
+CSV exports (``<name>.csv``) instead, with the same declared types.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.config import ACTIVITY_LOGS
 from spendcast.sources.schemas import SCHEMAS
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+FORMAT_OPTION = "spendcast.source.format"
+
+
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``name`` with its declared schema; a type mismatch fails the scan."""
+    fmt = spark.conf.get(FORMAT_OPTION, "parquet")
+    if fmt == "csv":
+        return read_csv_table(spark, table_path(base_dir, name, "csv"), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headered CSV export of table ``name`` and enforce its declared types.
+
+    Columns are matched by header name, so column order in the file does not
+    matter; each value is cast to its declared type, and a value that does not
+    parse fails the job instead of turning into a silent null.  Extra columns
+    are dropped; a missing declared column is an error.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing} of {name}")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def read_logs(spark: SparkSession, base_dir: str, names=ACTIVITY_LOGS) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}

@@ -150,3 +150,35 @@ def test_unscored_player(spark):
     template = _rows(spark, [(2, 1), (1, 2)], "role_id long, seq long")
     aligned = [(r["role_id"], r["pay"]) for r in align_to_template(template, scores).collect()]
     assert aligned == [(2, None), (1, 30.0)]
+
+
+def test_csv_source_matches_parquet(spark, odd_dir, tmp_path):
+    from spendcast.sources.tables import read_csv_table, read_table
+
+    for name in ("payment_log", "dungeon_log", "role_roster"):
+        table = read_table(spark, odd_dir, name)
+        path = str(tmp_path / name)
+        # Columns written in reverse order: the reader matches them by name.
+        table.select(*reversed(table.columns)).write.option("header", True).option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        ).csv(path)
+        back = read_csv_table(spark, path, name)
+        assert back.schema == table.schema
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_jobs_run_on_csv_exports(spark, odd_dir, tmp_path):
+    from spendcast.plans import data_jobs as dj
+    from spendcast.sources.tables import FORMAT_OPTION, read_table
+
+    for name in ("role_roster", "consume_log", "evolve_log", "dungeon_log", "mission_log", "session_log", "payment_log"):
+        read_table(spark, odd_dir, name).write.option("header", True).option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        ).csv(str(tmp_path / f"{name}.csv"))
+    want = dj.build_panel(spark, odd_dir)
+    spark.conf.set(FORMAT_OPTION, "csv")
+    try:
+        got = dj.build_panel(spark, str(tmp_path))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset(FORMAT_OPTION)
