@@ -85,11 +85,14 @@ class BoostedTrees:
         return BoostedTrees(self.init, self.learning_rate, self.trees[:rounds])
 
     def predict(self, df: DataFrame, out: str = "prediction", features: str = "features") -> DataFrame:
+        """Add ``out``: one narrow projection per tree, which Catalyst collapses into one pass.
+
+        No shuffle is involved, so the scored frame needs no checkpoint
+        however many trees there are.
+        """
         cur = df.withColumn("_f", F.lit(float(self.init)))
-        for i, tree in enumerate(self.trees):
+        for tree in self.trees:
             cur = _add_tree(cur, tree, self.learning_rate, features)
-            if (i + 1) % 50 == 0:
-                cur = cur.checkpoint(eager=True)
         return cur.withColumnRenamed("_f", out)
 
     def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
