@@ -6,7 +6,7 @@ followed by DuckDB SQL stating the same result, used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.config import ACTIVITY_LOGS, FORECAST_WEEK
@@ -305,3 +305,23 @@ HEAVY_ACCOUNTS_SQL = " UNION ALL ".join(
       ) WHERE rank <= 10"""
     for name in ACTIVITY_LOGS
 )
+
+
+def approx_top_items(spark: SparkSession, base_dir: str, k: int = 20, max_items_tracked: int = 10000) -> DataFrame:
+    """Most-used upgrade items per day from a mergeable frequent-items sketch.
+
+    Each partition keeps a bounded sketch per day and only sketches are
+    shuffled, so a skewed item column never concentrates rows in one task.
+    Counts are exact while a day's distinct items fit in ``max_items_tracked``
+    and carry an error bounded by a small multiple of rows / capacity beyond
+    that.  Ranks follow the estimate, ties by item id.
+    """
+    rows = read_week_rows(spark, base_dir, "evolve_log", WEEK).where(F.col("item_id").isNotNull())
+    sketch = rows.groupBy("day").agg(
+        F.expr(f"approx_top_k(item_id, {int(k)}, {int(max_items_tracked)})").alias("top")
+    )
+    items = sketch.select("day", F.explode("top").alias("t")).select(
+        "day", F.col("t.item").cast("bigint").alias("item_id"), F.col("t.count").cast("bigint").alias("est_rows")
+    )
+    w = Window.partitionBy("day").orderBy(F.col("est_rows").desc(), F.col("item_id").asc())
+    return items.select("day", F.row_number().over(w).cast("int").alias("rank"), "item_id", "est_rows")

@@ -73,3 +73,33 @@ def test_panel_profile_counts(spark, sf001):
     assert len(rows) == 1
     pay = [r for r in prof if r["feature"] == "pay_sum_day"][0]
     assert pay["nulls"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_top_items_bounds(spark, folder, request):
+    base = request.getfixturevalue("sf001" if folder == "sf0.01" else "odd_dir")
+    sql = """
+    SELECT CAST(dt AS DATE) AS day, item_id, COUNT(*) AS n
+    FROM (SELECT DISTINCT * FROM evolve_log WHERE role_id IS NOT NULL AND dt IS NOT NULL
+          AND dt >= TIMESTAMP '2025-03-02' AND dt < TIMESTAMP '2025-03-09' AND item_id IS NOT NULL)
+    GROUP BY 1, 2
+    """
+    exact = {}
+    for r in duckdb_records(base, sql):
+        exact.setdefault(str(r["day"]), {})[r["item_id"]] = r["n"]
+    got = {}
+    for r in rj.approx_top_items(spark, base).collect():
+        got.setdefault(str(r["day"]), []).append(r)
+    assert set(got) == set(exact)
+    for day, rows in got.items():
+        counts = exact[day]
+        n = sum(counts.values())
+        kth = sorted(counts.values(), reverse=True)[min(20, len(counts)) - 1]
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert len(rows) == min(20, len(counts))
+        keys = [(-r["est_rows"], r["item_id"]) for r in rows]
+        assert keys == sorted(keys)
+        for r in rows:
+            assert abs(r["est_rows"] - counts[r["item_id"]]) <= 0.001 * n
+            assert counts[r["item_id"]] >= kth - 0.001 * n
