@@ -46,7 +46,7 @@ class BoostingSettings:
     max_bins: int = 32
     min_instances_per_node: int = 20
     checkpoint_every: int = 10
-    rows_per_partition: int = 200_000
+    rows_per_partition: int = 50_000
 
 
 # Forecast model: shrinkage 0.05, 32 leaves, 70% of features per tree, seed 36,
