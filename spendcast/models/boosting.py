@@ -62,6 +62,9 @@ BASELINE_SETTINGS = BoostingSettings(
 # Trees are small; saving and loading them are independent jobs run side by side.
 IO_THREADS = 8
 
+# Trees scored between two checkpoints of the scored frame.
+PREDICT_CHECKPOINT_EVERY = 50
+
 
 def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     """MLlib reads dense vectors; the arrays carry no nulls after encoding."""
@@ -85,14 +88,17 @@ class BoostedTrees:
         return BoostedTrees(self.init, self.learning_rate, self.trees[:rounds])
 
     def predict(self, df: DataFrame, out: str = "prediction", features: str = "features") -> DataFrame:
-        """Add ``out``: one narrow projection per tree, which Catalyst collapses into one pass.
+        """Add ``out``: one narrow projection per tree.
 
-        No shuffle is involved, so the scored frame needs no checkpoint
-        however many trees there are.
+        Hundreds of nested projections overflow the planner's recursion, so
+        the scored frame is checkpointed every ``PREDICT_CHECKPOINT_EVERY``
+        trees; that also keeps analysis time linear in the tree count.
         """
         cur = df.withColumn("_f", F.lit(float(self.init)))
-        for tree in self.trees:
+        for i, tree in enumerate(self.trees):
             cur = _add_tree(cur, tree, self.learning_rate, features)
+            if (i + 1) % PREDICT_CHECKPOINT_EVERY == 0:
+                cur = cur.checkpoint(eager=True)
         return cur.withColumnRenamed("_f", out)
 
     def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
