@@ -65,7 +65,13 @@ STREAMING_CURRENCY_FEATURES_SQL = CURRENCY_FEATURES_SQL
 def incremental_daily_panel(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """The daily panel built as a stored table one day at a time; reruns skip finished days."""
     table = table_dir or f"{new_run_dir(spark, 'incremental_daily_panel')}/panel"
-    ip.update_panel(spark, read_table(spark, base_dir, "role_roster"), read_logs(spark, base_dir), table, FORECAST_WEEK)
+    pending = [d for d in FORECAST_WEEK.days if d not in ip.finished_days(spark, table)]
+    if pending:
+        stage = new_run_dir(spark, "incremental_daily_panel_stage")
+        logs = read_logs(spark, base_dir)
+        ip.stage_week(logs, stage, FORECAST_WEEK)
+        staged = ip.read_staged(spark, stage, list(logs))
+        ip.update_panel(spark, read_table(spark, base_dir, "role_roster"), staged, table, FORECAST_WEEK, days=pending)
     return ip.read_panel(spark, table).select("role_id", "day", *PANEL_FEATURES)
 
 

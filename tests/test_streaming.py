@@ -57,3 +57,7 @@ def test_incremental_panel_resumes_and_replaces(spark, odd_dir):
     ip.update_panel(spark, roster, logs, table, week, days=[week.days[2]], force=True)
     out = sj.incremental_daily_panel(spark, odd_dir, table_dir=table)
     assert_same_rows(out, odd_dir, sj.INCREMENTAL_DAILY_PANEL_SQL)
+
+
+def test_incremental_panel_from_staged_week(spark, odd_dir):
+    assert_same_rows(sj.incremental_daily_panel(spark, odd_dir), odd_dir, sj.INCREMENTAL_DAILY_PANEL_SQL)
