@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import spendcast
 from spendcast.session import new_run_dir
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per session."""
+    context = spark.sparkContext
+    package = Path(spendcast.__file__).parent
+    if not any(url.endswith(f"/{package.name}.zip") for url in context.listFiles):
+        target = Path(tempfile.mkdtemp(prefix="package-")) / package.name
+        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+
+
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -46,7 +46,7 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def text_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``SLICE_BYTES`` bytes of text each."""
     start, n = 0, len(offsets) - 1
     while start < n:
@@ -93,7 +93,7 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     Row ``first_row + i`` has the words ``word_hashes[row_offsets[i]:row_offsets[i + 1]]``.
     """
     data, offsets = text_buffers(texts)
-    for first, last in _slices(offsets):
+    for first, last in text_slices(offsets):
         own = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
         starts, ends = word_spans(own, bounds)
