@@ -21,7 +21,6 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -31,26 +30,27 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    codes = np.arange(256)
-    lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
-    white = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    return mix((lower + 1).astype(np.uint64)), ~white
+_CODES = np.arange(256)
+_IN_WORD = (_CODES != 32) & ((_CODES < 9) | (_CODES > 13))
+# A pseudo-random value for each byte; in the second row, A-Z have those of a-z.
+_BYTE_VALUES = mix(
+    np.stack([_CODES, np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES)]).astype(np.uint64)
+    + np.uint64(1)
+)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(n: int, base: int) -> np.ndarray:
     steps = np.full(n, base, dtype=np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
-def text_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` bytes of text each."""
+def text_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each."""
     start, n = 0, len(offsets) - 1
     while start < n:
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         end = min(max(end, start + 1), n)
         yield start, end
         start = end
@@ -69,7 +69,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of each word in ``data``; ``bounds`` are the rows' offsets in it."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _byte_tables()[1][data]
+    inside[1:-1] = _IN_WORD[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1]
@@ -79,11 +79,18 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def flat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indices of the ranges ``[start, start + length)``, one range after the other."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Hash of each byte range, from one running sum over the whole slice."""
     size = max(SLICE_BYTES, len(data)) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_tables()[0][data] * _powers(size, _BASE)[: len(data)], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[int(fold_case)][data] * _powers(size, _BASE)[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(size, pow(_BASE, -1, 1 << 64))[starts])
 
 
