@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
@@ -40,6 +40,11 @@ HASHES_PER_RANGE = 1 << 21
 # A candidate group is split into blocks of about this many sets or shingles.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 1 << 22
+# Bits of the filter that picks documents for the second reading, and of one part of it.
+FILTER_BITS = 1 << 26
+BITMAP_PART = 1 << 15
+# Scanning one posting of an inverted list costs this much of writing one key.
+SCAN_COST = 1 / 200
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -150,12 +155,35 @@ def _with_partners(sets: DataFrame, column: str, share: float, percent: int) ->
     )
 
 
+def _id_place() -> Column:
+    return F.pmod(F.xxhash64("first_id"), F.lit(FILTER_BITS))
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Bitmap of hashed ids, ``FILTER_BITS`` bits whatever the number of ids."""
+    place = _id_place() + 1  # these functions count from one
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bitmap = np.zeros((FILTER_BITS // BITMAP_PART, BITMAP_PART // 8), dtype=np.uint8)
+    for row in parts.collect():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Whole shingle sets of the documents in ``wanted(set_id, first_id)``, once per set."""
+    """Whole shingle sets of the documents in ``wanted(set_id, first_id)``, once per set.
+
+    The texts stay where they are read: a bitmap of fixed size passes the
+    wanted documents and few others, which the join at the end removes.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(wanted))
 
     def build(batches):
         for batch in batches:
-            found = list(shingle_sets(batch["text"], width))
+            place = batch["place"].fill_null(0).to_numpy()
+            passes = (bitmap.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+            found = list(shingle_sets(batch["text"].filter(pa.array(passes)), width))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([_set_id(s) for s in found], pa.int64()),
@@ -165,11 +193,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 ["set_id", "n_shingles", "shingles"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string")).join(
-        wanted.select("first_id").distinct(), "first_id"
-    )
     return (
-        texts.select("text")
+        docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string"))
+        .select("text", _id_place().alias("place"))
         .mapInArrow(build, "set_id long, n_shingles long, shingles binary")
         .join(wanted.select("set_id"), "set_id", "left_semi")
         .dropDuplicates(["set_id"])
@@ -224,7 +250,9 @@ def _size_boundary(first: DataFrame) -> int:
         .agg(
             F.min("n_shingles").alias("size"),
             F.sum(F.col("place") - 1).alias("subsets"),
-            F.sum(F.when(F.col("place") <= F.col("missing") + 1, F.col("n_sets")).otherwise(0)).alias("scanned"),
+            F.sum(
+                F.when(F.col("place") <= F.col("missing") + 1, 1 + SCAN_COST * F.col("n_sets")).otherwise(0)
+            ).alias("scanned"),
         )
         .orderBy("step")
         .collect()
