@@ -410,3 +410,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-equal documents: three-word shingles, Jaccard similarity of at least 0.9."""
     return near_duplicates(corpus_table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+
+    Rows without ``doc_id`` stay.  Of rows that repeat both id and text, one
+    stays.  The texts are not moved for the documents that have no copies.
+    """
+    groups = stored(near_duplicates(docs, width, percent), "jaccard-groups")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = stored(
+        groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+        "jaccard-repeated",
+    )
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
