@@ -31,7 +31,7 @@ from spendcast.llm.words import flat_ranges, hash_spans, mix, text_buffers, text
 
 SPACE_MARK = "▁"
 # Text is encoded in slices of about this many bytes.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _SEPARATOR = 0xFF  # never part of UTF-8
 _NONE, _START, _UNKNOWN = -3, -2, -1
 _CACHE_BITS = 20
@@ -251,8 +251,10 @@ class Encoder:
         sizes = 1 + (text[lost] >= 0xC0) + (text[lost] >= 0xE0).astype(int) + (text[lost] >= 0xF0)
         to = at + np.r_[self.lengths[piece[: len(piece) - len(lost)]], sizes]
         # Edges by their place in the word: all words move forward together.
-        place = at - starts[np.searchsorted(starts, at, side="right") - 1]
-        order = np.argsort(place, kind="stable")
+        word_of = np.repeat(np.arange(len(starts), dtype=np.int32), ends - starts + 1)
+        place = at - starts[word_of[at]]
+        # Stable sorting of 16-bit numbers takes linear time.
+        order = np.argsort(place.astype(np.uint16) if place.max() < 1 << 16 else place, kind="stable")
         at, to, piece = at[order], to[order], piece[order]
         steps = np.r_[0, np.cumsum(np.bincount(place))]
         reached = np.full(len(text) + 1, _NONE)
@@ -276,7 +278,7 @@ class Encoder:
             here, origin = here[going], origin[going]
         stops = np.flatnonzero(marked)
         ids, width = reached[stops], np.ones(len(stops), dtype=np.int64)
-        word = np.searchsorted(ends, stops)
+        word = word_of[stops]
         raw = ids == _UNKNOWN
         width[raw] = stops[raw] - came_from[stops[raw]]
         out = np.repeat(ids, width)
@@ -366,12 +368,19 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(model), Decoder(model)
         for batch in batches:
-            ids = encoder.encode(batch["text"])
-            same = pc.equal(decoder.decode(ids), batch["text"].cast(pa.large_string()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pc.list_value_length(ids), ids.cast(pa.list_(pa.int32())), same],
-                ["doc_id", "n_tokens", "token_ids", "restored"],
-            )
+            for first, last in text_slices(text_buffers(batch["text"])[1], SLICE_BYTES):
+                texts = batch["text"].slice(first, last - first)
+                ids = encoder.encode(texts)
+                same = pc.equal(decoder.decode(ids), texts.cast(pa.large_string()))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].slice(first, last - first),
+                        pc.list_value_length(ids),
+                        ids.cast(pa.list_(pa.int32())),
+                        same,
+                    ],
+                    ["doc_id", "n_tokens", "token_ids", "restored"],
+                )
 
     return docs.selectExpr("doc_id", "cast(text AS string) AS text").mapInArrow(
         encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean"
