@@ -134,15 +134,29 @@ def _unique_counts(sets: DataFrame, column: str, share: float, total: int) -> Da
         differs[1:-1] = hashes[1:] != hashes[:-1]
         alone = owners[order[differs[1:] & differs[:-1]]]
         ids, counts = np.unique(alone, return_counts=True)
-        return pa.table({"set_id": ids, "n_unique": counts.astype(np.int64)})
+        # The counts of one set come from many ranges; they travel packed by the set's own range.
+        edges = np.array([(k << 64) // ranges - (1 << 63) for k in range(1, ranges)], dtype=np.int64)
+        cuts = np.searchsorted(ids, edges)
+        return pa.table(
+            {
+                "part": pa.array(range(ranges), pa.int32()),
+                "ids": pa.array([part.tobytes() for part in np.split(ids, cuts)], pa.binary()),
+                "counts": pa.array([part.tobytes() for part in np.split(counts.astype(np.int64), cuts)], pa.binary()),
+            }
+        )
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ids", "counts"))
+        found, which = np.unique(ids, return_inverse=True)
+        return pa.table({"set_id": found, "n_unique": np.bincount(which, weights=counts).astype(np.int64)})
 
     return (
         sets.select("set_id", column)
         .mapInArrow(deal, "range int, hashes binary, owners binary")
         .groupBy("range")
-        .applyInArrow(count, "set_id long, n_unique long")
-        .groupBy("set_id")
-        .agg(F.sum("n_unique").alias("n_unique"))
+        .applyInArrow(count, "part int, ids binary, counts binary")
+        .groupBy("part")
+        .applyInArrow(add_up, "set_id long, n_unique long")
     )
 
 

@@ -42,6 +42,7 @@ def edited(rng, words, n):
 @pytest.mark.parametrize("width,percent,block_sets", [(3, 90, 4096), (5, 80, 4096), (3, 90, 5)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, block_sets):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard_join, "HASHES_PER_RANGE", 100 * block_sets)
     rng = random.Random(7)
     passage = [f"shared{i}" for i in range(40)]
     texts = [None, "", " \t\n", "one", "One", "two words", "two  words", "a b c", "A b\tc", "a b c d"]
