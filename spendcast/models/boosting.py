@@ -14,22 +14,25 @@ Mapping of settings: 32 leaves become ``maxDepth=5``; a fraction of features
 per tree becomes the per-node ``featureSubsetStrategy``; the customary
 minimum of 20 rows per leaf becomes ``minInstancesPerNode=20``.
 
-Each round adds one projection to the training frames; they are cached per
-round and checkpointed to the shared work folder every few rounds, which cuts
-the lineage and lets a lost executor resume from the last checkpoint.
+The values between which trees may split are chosen once for all rounds, so
+no round has to search them again.  Each round adds one projection to the
+training frames; they are checkpointed to the shared work folder every few
+rounds, which cuts the lineage and lets a lost executor resume from the last
+checkpoint.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.session import checkpoint_root
@@ -47,6 +50,7 @@ class BoostingSettings:
     min_instances_per_node: int = 20
     checkpoint_every: int = 10
     rows_per_partition: int = 50_000
+    sample_rows: int = 10_000
 
 
 # Forecast model: shrinkage 0.05, 32 leaves, 70% of features per tree, seed 36,
@@ -142,28 +146,6 @@ def _tree_learner(settings: BoostingSettings, round_index: int, label: str, feat
     )
 
 
-class RoundLimit:
-    """A round limit that another thread may set while a boosting loop runs.
-
-    Boosting a frame is prefix-stable: every round is seeded by its index, so
-    the first ``r`` trees of a longer run are the run with ``r`` rounds.  A
-    loop can therefore start before its round count is known and be cut to it
-    later.
-    """
-
-    def __init__(self) -> None:
-        self._limit: int | None = None
-        self._lock = threading.Lock()
-
-    def set(self, rounds: int) -> None:
-        with self._lock:
-            self._limit = rounds
-
-    def reached(self, done: int) -> bool:
-        with self._lock:
-            return self._limit is not None and done >= self._limit
-
-
 @dataclass(frozen=True)
 class StopResult:
     best_round: int
@@ -204,6 +186,39 @@ class BoostingRun:
         return self.model.prefix(self.stop.best_round) if self.stop else self.model
 
 
+def split_candidates(train: DataFrame, key: str, features: str, settings: BoostingSettings) -> list[list[float]]:
+    """At most ``max_bins`` values per feature between which trees may split.
+
+    They are quantiles of a bounded sample, the ``sample_rows`` rows whose keys
+    have the smallest hashes, so they depend neither on partitioning nor on
+    the order of rows.
+    """
+    place = F.xxhash64(F.lit(settings.seed), F.col(key))
+    sample = train.orderBy(place, key).limit(settings.sample_rows).select(vector_to_array(features).alias("x"))
+    values = np.array([r["x"] for r in sample.collect()])
+    at = np.linspace(0, 1, settings.max_bins)
+    return [np.unique(np.quantile(column, at, method="nearest")).tolist() for column in values.T]
+
+
+def snapped(features: str, candidates: list[list[float]]) -> Column:
+    """Each value replaced by the nearest candidate of its feature, the lower one in the middle.
+
+    Trees split half way between candidates, so a tree treats a value and its
+    candidate alike: it can be fitted to snapped rows and applied to any.
+    """
+
+    @F.arrow_udf("array<double>")
+    def snap(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy().reshape(len(rows), -1).copy()
+        for i, own in enumerate(candidates):
+            own = np.array(own)
+            values[:, i] = own[np.searchsorted((own[1:] + own[:-1]) / 2, values[:, i])]
+        offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(candidates))
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
+
+    return array_to_vector(snap(vector_to_array(features)))
+
+
 def boost(
     train: DataFrame,
     settings: BoostingSettings,
@@ -212,7 +227,7 @@ def boost(
     rounds: int | None = None,
     features: str = "features",
     eval_frames: dict[str, DataFrame] | None = None,
-    limit: RoundLimit | None = None,
+    key: str = "role_id",
 ) -> BoostingRun:
     """Boost from the training mean, one MLlib tree per round.
 
@@ -221,7 +236,8 @@ def boost(
     (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
     too, so per-round errors on held-out folds need no extra fits.  Per-round
     errors are only computed when a validation or evaluation frame is given.
-    ``limit`` stops the loop once another thread has set a round count.
+    Rows are dealt and sorted by ``key``, so the result does not depend on how
+    the input is partitioned.
     """
     checkpoint_root(train.sparkSession)
     total = rounds or settings.max_rounds
@@ -230,55 +246,41 @@ def boost(
     # Tree fits cost a few jobs per level whatever the size, so small frames
     # run on few partitions; large ones keep about rows_per_partition rows each.
     parts = max(1, math.ceil(stats[1] / settings.rows_per_partition))
-    frames = {"train": train}
+    frames = {"train": train.withColumn(features, snapped(features, split_candidates(train, key, features, settings)))}
     if valid is not None:
         frames["valid"] = valid
     frames.update(eval_frames or {})
     track = len(frames) > 1
-    cur = {
-        k: v.select(features, F.col(label).cast("double").alias("_y"))
-        .withColumn("_f", F.lit(init))
-        .repartition(parts)
+    base = {
+        k: v.select(key, features, F.col(label).cast("double").alias("_y"), F.lit(init).alias("_f"))
+        .repartition(parts, key)
+        .sortWithinPartitions(key)
+        .drop(key)
         .cache()
         for k, v in frames.items()
     }
+    cur = dict(base)
     model = BoostedTrees(init, settings.learning_rate)
     curves: dict[str, list[float]] = {k: [] for k in cur}
     stop = None
-    stale: list[DataFrame] = []
     for m in range(total):
-        if limit is not None and limit.reached(m):
-            break
-        learner = _tree_learner(settings, m, "_r", features)
-        tree = learner.fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
+        tree = _tree_learner(settings, m, "_r", features).fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
         model.trees.append(tree)
-        for df in stale:
-            df.unpersist()
-        nxt = {}
-        for k, df in cur.items():
-            upd = _add_tree(df, tree, settings.learning_rate, features)
-            if (m + 1) % settings.checkpoint_every == 0:
-                upd = upd.checkpoint(eager=True)
-            else:
-                upd = upd.cache()
-            nxt[k] = upd
-        if track:
-            errs = _rmse_all(nxt)
-            for k in nxt:
-                curves[k].append(errs[k])
-        # The previous frames are released once the new ones are materialized:
-        # by the error job when curves are tracked, else by the next tree fit.
-        stale = list(cur.values())
-        cur = nxt
-        if track:
-            for df in stale:
+        # The latest trees are applied on the fly; every few rounds their sum is written with the rows.
+        cur = {k: _add_tree(df, tree, settings.learning_rate, features) for k, df in cur.items()}
+        if (m + 1) % settings.checkpoint_every == 0:
+            cur = {k: df.checkpoint(eager=True).cache() for k, df in cur.items()}
+            for df in base.values():
                 df.unpersist()
-            stale = []
+            base = dict(cur)
+        if track:
+            for k, error in _rmse_all(cur).items():
+                curves[k].append(error)
         if valid is not None:
             stop = early_stop(curves["valid"], settings.patience)
             if m + 1 - stop.best_round >= settings.patience:
                 break
-    for df in stale + list(cur.values()):
+    for df in base.values():
         df.unpersist()
     extra = {k: v for k, v in curves.items() if k not in ("train", "valid")}
     return BoostingRun(model, curves["train"], curves.get("valid", []), stop, extra)
@@ -287,25 +289,9 @@ def boost(
 def boost_with_refit(
     train: DataFrame, valid: DataFrame, settings: BoostingSettings, label: str, features: str = "features"
 ) -> tuple[BoostingRun, BoostedTrees]:
-    """Early-stopped boosting on ``train`` and a refit on ``valid`` with the chosen round count.
-
-    The refit does not depend on the training fit except for its length, so
-    it runs alongside it as a concurrent Spark job stream and is cut to the
-    best round once that is known.
-    """
-    limit = RoundLimit()
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        refit = pool.submit(
-            boost, valid, settings, label, rounds=settings.max_rounds, features=features, limit=limit
-        )
-        try:
-            run = boost(train, settings, label, valid=valid, features=features)
-            limit.set(run.stop.best_round)
-        except BaseException:
-            limit.set(0)
-            raise
-        refitted = refit.result().model
-    return run, refitted.prefix(run.stop.best_round)
+    """Early-stopped boosting on ``train`` and a refit on ``valid`` with the chosen round count."""
+    run = boost(train, settings, label, valid=valid, features=features)
+    return run, boost(valid, settings, label, rounds=run.stop.best_round, features=features).model
 
 
 def _rmse_all(frames: dict[str, DataFrame]) -> dict[str, float]:

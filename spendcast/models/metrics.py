@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def rmsle_table(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Root mean squared log error, ``sqrt(mean((ln(1+y) - ln(1+p))^2))``, as one row.
 
-    A row with a negative actual or predicted value has no logarithm; it is
-    counted in ``rejected`` and left out of the mean instead of being
+    A row with a negative or null actual or predicted value has no logarithm;
+    it is counted in ``rejected`` and left out of the mean instead of being
     skipped silently.
     """
     a, p = F.col(actual).cast("double"), F.col(predicted).cast("double")
-    ok = (a >= 0) & (p >= 0)
+    ok = F.coalesce((a >= 0) & (p >= 0), F.lit(False))
     sq = F.when(ok, F.pow(F.log1p(a) - F.log1p(p), 2))
     out = df.agg(
         F.count(F.when(ok, F.lit(1))).alias("scored"),

@@ -52,9 +52,9 @@ def write_partitioned_by_day(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
-def read_partitioned_by_day(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a day-partitioned table back with its original column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """Read the files of ``written`` with its own schema, so that a table without rows stays a table."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(written.columns)
 
 
 def dedupe_roster(roster: DataFrame) -> DataFrame:
@@ -70,14 +70,9 @@ def distinct_players(roster: DataFrame) -> DataFrame:
     return roster.select("role_id").distinct()
 
 
-def with_outcome(log: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``seq``, tagged 'kept' or 'quarantined' (no player or no time).
-
-    Copies sharing ``seq`` are one event, so deduplication comes first; the
-    shuffle is on ``seq`` and never skewed.
-    """
-    outcome = F.when(counted(), F.lit("kept")).otherwise(F.lit("quarantined"))
-    return log.dropDuplicates([key]).withColumn("outcome", outcome)
+def unkeyable_rows(log: DataFrame, key: str = "seq") -> DataFrame:
+    """Rows without a player or a time, one copy per ``seq``; :func:`counted_rows` has all others."""
+    return log.where(~counted()).dropDuplicates([key])
 
 
 def event_days_all_logs(

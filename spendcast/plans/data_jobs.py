@@ -23,13 +23,14 @@ from spendcast.functions.columns import (
 from spendcast.functions.columns import event_day as event_day_col
 from spendcast.operators import features as feat
 from spendcast.operators.cleaning import (
+    counted_rows,
     dedupe_roster,
     event_days_all_logs,
     read_counted,
-    read_partitioned_by_day,
+    read_back,
     read_week_rows,
     week_rows,
-    with_outcome,
+    unkeyable_rows,
     write_partitioned_by_day,
 )
 from spendcast.operators.windows import pay_history
@@ -50,8 +51,7 @@ def clean_log(spark: SparkSession, base_dir: str, name: str, out_dir: str | None
     rows = read_week_rows(spark, base_dir, name, WEEK)
     path = out_dir or new_run_dir(spark, f"clean_{name}")
     write_partitioned_by_day(rows, path)
-    columns = [f.name for f in SCHEMAS[name].fields] + ["day"]
-    return read_partitioned_by_day(spark, path, columns)
+    return read_back(rows, path)
 
 
 def clean_consume_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +104,9 @@ CLEAN_PAYMENT_LOG_SQL = _clean_sql("payment_log")
 def clean_roster(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per player with the earliest known creation time, written once."""
     path = out_dir or new_run_dir(spark, "clean_roster")
-    dedupe_roster(read_table(spark, base_dir, "role_roster")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("role_id", "create_time")
+    roster = dedupe_roster(read_table(spark, base_dir, "role_roster"))
+    roster.write.mode("errorifexists").parquet(path)
+    return read_back(roster, path)
 
 
 CLEAN_ROSTER_SQL = "SELECT role_id, MIN(create_time) AS create_time FROM role_roster GROUP BY role_id"
@@ -114,21 +115,18 @@ CLEAN_ROSTER_SQL = "SELECT role_id, MIN(create_time) AS create_time FROM role_ro
 def ingest_game_logs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the six logs, drop copies, quarantine unkeyable rows, write both; count outcomes.
 
-    Each log is deduplicated once and written once, partitioned by outcome:
-    ``<out>/<log>/outcome=kept`` is the cleaned table and
-    ``<out>/<log>/outcome=quarantined`` the quarantine.  Counts come from the
-    written files and the raw file metadata, so no log is scanned twice.
+    ``<out>/cleaned/<log>`` is the cleaned table and ``<out>/quarantine/<log>``
+    has the rows without a player or a time.  Counts come from the metadata of
+    the written and the raw files.
     """
     root = out_dir or new_run_dir(spark, "ingest_game_logs")
     rows = []
     for name in ACTIVITY_LOGS:
         raw = read_table(spark, base_dir, name)
-        with_outcome(raw).write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/{name}")
-        written = {
-            r["outcome"]: r["count"]
-            for r in spark.read.parquet(f"{root}/{name}").groupBy("outcome").count().collect()
-        }
-        kept, quarantined = written.get("kept", 0), written.get("quarantined", 0)
+        parts = {f"{root}/cleaned/{name}": counted_rows(raw), f"{root}/quarantine/{name}": unkeyable_rows(raw)}
+        for path, part in parts.items():
+            part.write.mode("errorifexists").parquet(path)
+        kept, quarantined = (read_back(part, path).count() for path, part in parts.items())
         rows += [
             (name, "kept", kept),
             (name, "duplicate", raw.count() - kept - quarantined),

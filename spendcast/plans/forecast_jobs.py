@@ -7,8 +7,8 @@ on the validation window → refit on the validation window with the chosen
 round count → forecasts for the test window → ``exp(p) - 1`` floored at 0 →
 template order → CSV.
 
-The stages are computed once per Spark application and table folder: window
-rows and model inputs are written as tables (which also cuts their lineage),
+The stages are computed once per Spark application and state of the table
+files: window rows and model inputs are written as tables (which also cuts their lineage),
 and models are saved with their sentinels.  Every query below reads the
 stage it reports on.
 """
@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.config import ACTIVITY_LOGS
 from spendcast.functions.columns import clip_lower, inverse_log_target
 from spendcast.models import boosting
 from spendcast.models.boosting import FORECAST_SETTINGS, BoostedTrees, BoostingRun, BoostingSettings
@@ -31,7 +32,7 @@ from spendcast.operators.windows import temporal_splits, window_feature_names
 from spendcast.plans.data_jobs import build_panel
 from spendcast.session import new_run_dir
 from spendcast.sources.submission import write_submission
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import read_table, table_versions
 
 
 @dataclass
@@ -51,7 +52,8 @@ _STATES: dict[tuple, ForecastState] = {}
 
 
 def _key(spark: SparkSession, base_dir: str, settings: BoostingSettings) -> tuple:
-    return (spark.sparkContext.applicationId, base_dir, settings)
+    tables = ("role_roster", *ACTIVITY_LOGS)
+    return (spark.sparkContext.applicationId, table_versions(spark, base_dir, tables), settings)
 
 
 def _state(spark: SparkSession, base_dir: str, settings: BoostingSettings) -> ForecastState:

@@ -6,14 +6,16 @@ followed by DuckDB SQL stating the same result, used by the tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcast.config import ACTIVITY_LOGS, FORECAST_WEEK
-from spendcast.functions.columns import day_of_month
+from spendcast.config import ACTIVITY_LOGS, FORECAST_WEEK, Week
+from spendcast.functions.columns import counted, day_of_month
 from spendcast.models.metrics import rmsle_table
 from spendcast.operators import features as feat
-from spendcast.operators.cleaning import read_counted, read_week_rows, week_filter
+from spendcast.operators.cleaning import counted_rows, dedupe_roster, read_week_rows, week_filter, with_day
 from spendcast.operators.population import legacy_session_rows
 from spendcast.operators.reports import describe, profile_columns, top_k
 from spendcast.plans.data_jobs import build_panel
@@ -127,14 +129,21 @@ def _per_log_sql(select: str, group: str = "day") -> str:
 DAILY_ACTIVE_PLAYERS_SQL = _per_log_sql("day, COUNT(DISTINCT role_id) AS players, COUNT(*) AS rows")
 
 
-def approx_daily_active_players(spark: SparkSession, base_dir: str, lg_config_k: int = 12) -> DataFrame:
+def approx_daily_active_players(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Distinct players per log and day from mergeable HLL sketches.
 
     Each partition builds a small sketch per (log, day) and only sketches are
-    shuffled.  The sketch counts exactly while it holds few players, and stays
-    within about 2% beyond; repeated rows never change it.
+    shuffled.  The sketch counts exactly while it holds few players, and its
+    standard error is below 1% beyond; repeated rows never change it, so they
+    need not be removed.
     """
-    return _week_rows_all_logs(spark, base_dir).groupBy("log", "day").agg(
+    frames = [
+        with_day(read_table(spark, base_dir, name).where(week_filter(WEEK)).where(counted())).select(
+            F.lit(name).alias("log"), "day", "role_id"
+        )
+        for name in ACTIVITY_LOGS
+    ]
+    return reduce(DataFrame.unionByName, frames).groupBy("log", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("role_id", lg_config_k)).cast("double").alias("players")
     )
 
@@ -172,7 +181,7 @@ def out_of_window_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows dated outside the week that day-of-month keys would merge into it."""
     frames = []
     for name in ACTIVITY_LOGS:
-        rows = read_counted(spark, base_dir, name).where(~week_filter(WEEK))
+        rows = counted_rows(read_table(spark, base_dir, name).where(~week_filter(WEEK)))
         dom = day_of_month("dt")
         frames.append(
             rows.select(
@@ -204,7 +213,7 @@ OUT_OF_WINDOW_ROWS_SQL = " UNION ALL ".join(
 def rmsle_naive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSLE of predicting each roster player's last-day pay by the day before's."""
     players = read_table(spark, base_dir, "role_roster").select("role_id").distinct()
-    pay = _week_payments(spark, base_dir).where(F.col("day").isin([WEEK.day(5), WEEK.day(6)]))
+    pay = read_week_rows(spark, base_dir, "payment_log", Week(WEEK.day(5), WEEK.day(6)))
     daily = pay.groupBy("role_id").agg(
         F.sum(F.when(F.col("day") == F.lit(WEEK.day(6)), F.col("pay"))).alias("a"),
         F.sum(F.when(F.col("day") == F.lit(WEEK.day(5)), F.col("pay"))).alias("p"),
@@ -278,7 +287,8 @@ def heavy_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     for name in ACTIVITY_LOGS:
         rows = read_week_rows(spark, base_dir, name, WEEK)
         per_player = rows.groupBy("role_id").agg(F.count(F.lit(1)).alias("rows"))
-        total = rows.groupBy(F.lit(name).alias("log")).agg(F.count(F.lit(1)).alias("log_rows"))
+        # Adding up the players' counts reads the same shuffled rows again, not the log.
+        total = per_player.groupBy(F.lit(name).alias("log")).agg(F.sum("rows").alias("log_rows"))
         top = top_k(per_player, "rows", "role_id", k, rank="rank").withColumn("log", F.lit(name))
         frames.append(
             top.join(total, "log").select(
@@ -325,3 +335,90 @@ def approx_top_items(spark: SparkSession, base_dir: str, k: int = 20, max_items_
     )
     w = Window.partitionBy("day").orderBy(F.col("est_rows").desc(), F.col("item_id").asc())
     return items.select("day", F.row_number().over(w).cast("int").alias("rank"), "item_id", "est_rows")
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active players, payers and spend per creation date of the players and day of the week.
+
+    Players without a creation date form a cohort of their own.  Every cohort
+    has a row for each day from its creation on, active or not.
+    """
+    roster = dedupe_roster(read_table(spark, base_dir, "role_roster")).select(
+        "role_id", F.to_date("create_time").alias("created")
+    )
+    frames = [
+        with_day(read_table(spark, base_dir, name).where(week_filter(WEEK)).where(counted())).select("role_id", "day")
+        for name in ACTIVITY_LOGS
+    ]
+    active = reduce(DataFrame.unionByName, frames).distinct()
+    paid = _week_payments(spark, base_dir).groupBy("role_id", "day").agg(F.sum("pay").alias("pay"))
+    per_day = (
+        active.join(paid, ["role_id", "day"], "left")
+        .join(roster, "role_id")
+        .groupBy(F.col("created").alias("cohort"), F.col("day").alias("active_day"))
+        .agg(F.count(F.lit(1)).alias("active"), F.count("pay").alias("paying"), F.sum("pay").alias("paid"))
+    )
+    days = F.explode(F.array(*[F.lit(d) for d in WEEK.days]))
+    cohorts = (
+        roster.groupBy("created")
+        .agg(F.count(F.lit(1)).alias("players"))
+        .select("created", "players", days.alias("day"))
+        .where(F.col("created").isNull() | (F.col("day") >= F.col("created")))
+    )
+    same = F.col("created").eqNullSafe(F.col("cohort")) & (F.col("day") == F.col("active_day"))
+    active_players = F.coalesce("active", F.lit(0)).cast("bigint")
+    return cohorts.join(per_day, same, "left").select(
+        "created",
+        "day",
+        F.datediff("day", "created").alias("age_days"),
+        "players",
+        active_players.alias("active_players"),
+        F.coalesce("paying", F.lit(0)).cast("bigint").alias("payers"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(22,2)").alias("pay_total"),
+        (active_players / F.col("players")).alias("retention"),
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH r AS (SELECT role_id, CAST(MIN(create_time) AS DATE) AS created FROM role_roster WHERE role_id IS NOT NULL GROUP BY role_id),
+c AS (SELECT created, COUNT(*) AS players FROM r GROUP BY created),
+d AS (SELECT CAST(g.d AS DATE) AS day FROM generate_series(DATE '2025-03-02', DATE '2025-03-08', INTERVAL 1 DAY) g(d)),
+a AS ({" UNION ".join(f"SELECT role_id, CAST(dt AS DATE) AS day FROM {name} WHERE {_WEEK_WHERE}" for name in ACTIVITY_LOGS)}),
+p AS (SELECT role_id, CAST(dt AS DATE) AS day, SUM(pay) AS pay FROM (SELECT DISTINCT * FROM payment_log WHERE {_WEEK_WHERE})
+      GROUP BY role_id, CAST(dt AS DATE)),
+x AS (SELECT r.created, a.day, COUNT(*) AS active, COUNT(p.pay) AS paying, SUM(p.pay) AS paid
+      FROM a JOIN r ON a.role_id = r.role_id LEFT JOIN p ON p.role_id = a.role_id AND p.day = a.day GROUP BY r.created, a.day)
+SELECT c.created, d.day, CAST(d.day - c.created AS INTEGER) AS age_days, c.players, COALESCE(x.active, 0) AS active_players,
+  COALESCE(x.paying, 0) AS payers, COALESCE(x.paid, 0) AS pay_total, COALESCE(x.active, 0) / c.players AS retention
+FROM c JOIN d ON c.created IS NULL OR d.day >= c.created
+LEFT JOIN x ON x.created IS NOT DISTINCT FROM c.created AND x.day = d.day
+"""
+
+
+def daily_panel_skew_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` players with the most counted rows per log and day, beside the day's totals.
+
+    Salting and partition counts of the daily features follow from these shares.
+    """
+    per_player = _week_rows_all_logs(spark, base_dir).groupBy("log", "day", "role_id").agg(F.count(F.lit(1)).alias("rows"))
+    totals = per_player.groupBy("log", "day").agg(
+        F.sum("rows").alias("day_rows"), F.count(F.lit(1)).alias("day_players")
+    )
+    # Spark keeps k rows per group and task before it moves any for this rank.
+    heaviest = Window.partitionBy("log", "day").orderBy(F.col("rows").desc(), F.col("role_id"))
+    top = per_player.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= k)
+    return top.join(totals, ["log", "day"]).select(
+        "log", "day", "rank", "role_id", "rows", "day_rows", "day_players", (F.col("rows") / F.col("day_rows")).alias("share")
+    )
+
+
+DAILY_PANEL_SKEW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+        SELECT '{name}' AS log, day,
+          CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY COUNT(*) DESC, role_id) AS INTEGER) AS rank, role_id, COUNT(*) AS rows,
+          CAST(SUM(COUNT(*)) OVER (PARTITION BY day) AS BIGINT) AS day_rows, COUNT(*) OVER (PARTITION BY day) AS day_players,
+          COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY day) AS share
+        FROM (SELECT DISTINCT *, CAST(dt AS DATE) AS day FROM {name} WHERE {_WEEK_WHERE}) GROUP BY day, role_id
+      ) WHERE rank <= 10"""
+    for name in ACTIVITY_LOGS
+)

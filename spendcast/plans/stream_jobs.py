@@ -7,10 +7,11 @@ checkpoint without loss or double counting.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.config import FORECAST_WEEK
-from spendcast.operators.features import PANEL_FEATURES
 from spendcast.plans.data_jobs import CURRENCY_FEATURES_SQL, DAILY_PANEL_SQL
 from spendcast.session import new_run_dir
 from spendcast.sources.tables import read_logs, read_table
@@ -26,8 +27,9 @@ def stream_daily_spend(
 ) -> DataFrame:
     """Run the daily-spend stream over ``source_dir`` and return the current table."""
     stream = dt_.read_log_stream(spark, source_dir, "payment_log", file_glob, max_files_per_trigger)
-    dt_.run_to_end(dt_.daily_pay_updates(stream), table_dir, checkpoint_dir)
-    return dt_.read_latest(spark, table_dir).select("role_id", "day", "pay_total", "pay_rows")
+    updates = dt_.daily_pay_updates(stream)
+    dt_.run_to_end(updates, table_dir, checkpoint_dir)
+    return dt_.read_latest(updates, table_dir).select("role_id", "day", "pay_total", "pay_rows")
 
 
 def stream_currency_features(
@@ -36,8 +38,9 @@ def stream_currency_features(
 ) -> DataFrame:
     """Run the currency-feature stream over ``source_dir`` and return the current table."""
     stream = dt_.read_log_stream(spark, source_dir, "consume_log", file_glob, max_files_per_trigger)
-    dt_.run_to_end(dt_.currency_updates(stream, FORECAST_WEEK), table_dir, checkpoint_dir)
-    return dt_.read_latest(spark, table_dir).select("role_id", "day", *CURRENCY_FEATURE_COLUMNS)
+    updates = dt_.currency_updates(stream, FORECAST_WEEK)
+    dt_.run_to_end(updates, table_dir, checkpoint_dir)
+    return dt_.read_latest(updates, table_dir).select("role_id", "day", *CURRENCY_FEATURE_COLUMNS)
 
 
 def streaming_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,17 +65,14 @@ def streaming_currency_features(spark: SparkSession, base_dir: str) -> DataFrame
 STREAMING_CURRENCY_FEATURES_SQL = CURRENCY_FEATURES_SQL
 
 
-def incremental_daily_panel(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """The daily panel built as a stored table one day at a time; reruns skip finished days."""
+def incremental_daily_panel(
+    spark: SparkSession, base_dir: str, table_dir: str | None = None, days: list[date] | None = None
+) -> DataFrame:
+    """The daily panel kept as a stored table; a rerun redoes only days with new rows, or the given ``days``."""
     table = table_dir or f"{new_run_dir(spark, 'incremental_daily_panel')}/panel"
-    pending = [d for d in FORECAST_WEEK.days if d not in ip.finished_days(spark, table)]
-    if pending:
-        stage = new_run_dir(spark, "incremental_daily_panel_stage")
-        logs = read_logs(spark, base_dir)
-        ip.stage_week(logs, stage, FORECAST_WEEK)
-        staged = ip.read_staged(spark, stage, list(logs))
-        ip.update_panel(spark, read_table(spark, base_dir, "role_roster"), staged, table, FORECAST_WEEK, days=pending)
-    return ip.read_panel(spark, table).select("role_id", "day", *PANEL_FEATURES)
+    staged = ip.stage_week(read_logs(spark, base_dir), new_run_dir(spark, "incremental_daily_panel_stage"))
+    ip.update_panel(spark, read_table(spark, base_dir, "role_roster"), staged, table, days=days)
+    return ip.read_panel(spark, table)
 
 
 INCREMENTAL_DAILY_PANEL_SQL = DAILY_PANEL_SQL

@@ -7,6 +7,8 @@ CSV exports (``<name>.csv``) instead, with the same declared types.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,19 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``name`` with its declared schema; a type mismatch fails the scan."""
+    """Read ``name`` with its declared schema; a missing column or another type is an error."""
     fmt = spark.conf.get(FORMAT_OPTION, "parquet")
     if fmt == "csv":
         return read_csv_table(spark, table_path(base_dir, name, "csv"), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    _require_columns(spark.read.parquet(path).columns, path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _require_columns(found: list[str], path: str, name: str) -> None:
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing} of {name}")
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -38,11 +48,21 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     are dropped; a missing declared column is an error.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [f.name for f in SCHEMAS[name].fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing} of {name}")
+    _require_columns(raw.columns, path, name)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 def read_logs(spark: SparkSession, base_dir: str, names=ACTIVITY_LOGS) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def table_versions(spark: SparkSession, base_dir: str, names: Iterable[str] = tuple(SCHEMAS)) -> tuple:
+    """Path, size and modification time of every file of the given tables.
+
+    Results kept for reuse carry this value, so they end with the data they
+    were made from.  File contents are not read.
+    """
+    fmt = spark.conf.get(FORMAT_OPTION, "parquet")
+    files = spark.read.format("binaryFile").load([table_path(base_dir, name, fmt) for name in names])
+    rows = files.select("path", "length", "modificationTime").collect()
+    return tuple(sorted(tuple(r) for r in rows))

@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spendcast.config import FORECAST_WEEK, Week
 from spendcast.functions.columns import counted, event_day
@@ -94,8 +95,9 @@ def run_to_end(updates: DataFrame, table_dir: str, checkpoint_dir: str, name: st
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys=("role_id", "day")) -> DataFrame:
-    """Current table: the most recent row of every key in the changelog."""
-    log = spark.read.parquet(table_dir)
+def read_latest(updates: DataFrame, table_dir: str, keys=("role_id", "day")) -> DataFrame:
+    """Current table: the most recent row of every key in the changelog of ``updates``."""
+    schema = StructType([*updates.schema, StructField("batch_id", LongType())])
+    log = updates.sparkSession.read.schema(schema).parquet(table_dir)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")

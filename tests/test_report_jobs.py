@@ -18,6 +18,8 @@ CASES = [
     (rj.align_by_position, rj.ALIGN_BY_POSITION_SQL),
     (rj.legacy_session_features, rj.LEGACY_SESSION_FEATURES_SQL),
     (rj.heavy_accounts, rj.HEAVY_ACCOUNTS_SQL),
+    (rj.cohort_retention, rj.COHORT_RETENTION_SQL),
+    (rj.daily_panel_skew_report, rj.DAILY_PANEL_SKEW_REPORT_SQL),
 ]
 
 

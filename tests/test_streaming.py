@@ -44,20 +44,20 @@ def test_registered_streams(spark, sf001):
     assert_same_rows(sj.streaming_daily_spend(spark, sf001), sf001, sj.STREAMING_DAILY_SPEND_SQL)
 
 
-def test_incremental_panel_resumes_and_replaces(spark, odd_dir):
-    table = f"{tempfile.mkdtemp(prefix='panel-')}/panel"
-    roster, logs = read_table(spark, odd_dir, "role_roster"), read_logs(spark, odd_dir)
-    week = dj.WEEK
-    first = ip.update_panel(spark, roster, logs, table, week, days=week.days[:3])
-    assert first == week.days[:3]
-    rest = ip.update_panel(spark, roster, logs, table, week)
-    assert rest == week.days[3:]
-    again = ip.update_panel(spark, roster, logs, table, week)
-    assert again == []
-    ip.update_panel(spark, roster, logs, table, week, days=[week.days[2]], force=True)
-    out = sj.incremental_daily_panel(spark, odd_dir, table_dir=table)
+def test_incremental_panel_takes_late_rows(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="panel-")
+    roster, logs, week = read_table(spark, odd_dir, "role_roster"), read_logs(spark, odd_dir), dj.WEEK
+    # Everything but the payments loaded on the last days arrives first.
+    payments = logs["payment_log"]
+    early = logs | {"payment_log": payments.where(F.col("mtime") < F.lit("2025-03-06"))}
+    table = f"{work}/panel"
+    assert ip.update_panel(spark, roster, ip.stage_week(early, f"{work}/early"), table, days=week.days[:3]) == week.days[:3]
+    assert ip.update_panel(spark, roster, ip.stage_week(early, f"{work}/again"), table) == week.days[3:]
+    staged = ip.stage_week(logs, f"{work}/all")
+    redone = ip.update_panel(spark, roster, staged, table)
+    late = payments.where(F.col("mtime") >= F.lit("2025-03-06")).where("role_id IS NOT NULL")
+    changed = {r[0] for r in late.select(F.to_date("dt")).distinct().collect()} & set(week.days)
+    assert redone == sorted(changed) and min(changed) < week.days[4]
+    assert ip.update_panel(spark, roster, staged, table) == []
+    out = sj.incremental_daily_panel(spark, odd_dir, table_dir=table, days=[week.days[2]])
     assert_same_rows(out, odd_dir, sj.INCREMENTAL_DAILY_PANEL_SQL)
-
-
-def test_incremental_panel_from_staged_week(spark, odd_dir):
-    assert_same_rows(sj.incremental_daily_panel(spark, odd_dir), odd_dir, sj.INCREMENTAL_DAILY_PANEL_SQL)
