@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.tables import corpus_table, stored
+from spendcast.llm.tables import Scratch, corpus_table, stored
 from spendcast.llm.words import hashed_words, mix
 
 # Shingle hashes that one task of the uniqueness count holds, on average.
@@ -101,18 +101,21 @@ def _unique_counts(sets: DataFrame, column: str, share: float, total: int) -> Da
     holds their range.
     """
     ranges = max(1, round(total * share / HASHES_PER_RANGE))
-    cut_at = np.array([k * int(share * (1 << 64)) // ranges for k in range(1, ranges)], dtype=np.uint64)
+    starts = np.array([k * int(share * (1 << 64)) // ranges for k in range(ranges)], dtype=np.uint64)
+    # Within a range, 32 bits tell hashes apart well enough: the few that coincide only keep a set in the running.
+    shift = np.uint64(max(0, (int(share * (1 << 64)) // ranges).bit_length() - 32))
 
     def deal(batches):
         for batch in batches:
-            rows = batch[column].to_pylist()
+            ids, first = np.unique(batch["set_id"].to_numpy(), return_index=True)
+            rows = batch[column].take(pa.array(first)).to_pylist()
             hashes = np.frombuffer(b"".join(rows), np.uint64)
-            owners = np.repeat(batch["set_id"].to_numpy(), [len(r) // 8 for r in rows])
+            owners = np.repeat(ids, [len(r) // 8 for r in rows])
             order = np.argsort(hashes)
             hashes, owners = hashes[order], owners[order]
-            cuts = np.searchsorted(hashes, cut_at)
+            cuts = np.searchsorted(hashes, starts[1:])
             parts = [
-                (k, h.tobytes(), o.tobytes())
+                (k, ((h - starts[k]) >> shift).astype(np.uint32).tobytes(), o.tobytes())
                 for k, (h, o) in enumerate(zip(np.split(hashes, cuts), np.split(owners, cuts)))
                 if len(h)
             ]
@@ -126,13 +129,14 @@ def _unique_counts(sets: DataFrame, column: str, share: float, total: int) -> Da
             )
 
     def count(table: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+        hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32)
         owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
         order = np.argsort(hashes)
-        hashes = hashes[order]
-        differs = np.ones(len(hashes) + 1, dtype=bool)
-        differs[1:-1] = hashes[1:] != hashes[:-1]
-        alone = owners[order[differs[1:] & differs[:-1]]]
+        hashes, owners = hashes[order], owners[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        # Copies of a set may come from several batches, so a hash is unique if all its owners are the same set.
+        lowest = np.minimum.reduceat(owners, first)
+        alone = lowest[lowest == np.maximum.reduceat(owners, first)]
         ids, counts = np.unique(alone, return_counts=True)
         # The counts of one set come from many ranges; they travel packed by the set's own range.
         edges = np.array([(k << 64) // ranges - (1 << 63) for k in range(1, ranges)], dtype=np.int64)
@@ -160,22 +164,22 @@ def _unique_counts(sets: DataFrame, column: str, share: float, total: int) -> Da
     )
 
 
-def _with_partners(sets: DataFrame, column: str, share: float, percent: int) -> DataFrame:
-    """The sets that may still have a partner, judged by their unique hashes in ``column``."""
+def _with_partners(sets: DataFrame, hashes: DataFrame, column: str, share: float, percent: int) -> DataFrame:
+    """The sets that may still have a partner, judged by their unique hashes in ``column`` of ``hashes``."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    unique = _unique_counts(sets, column, share, total)
+    unique = _unique_counts(hashes, column, share, total)
     return sets.join(unique, "set_id", "left").where(
         F.coalesce("n_unique", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)
     )
 
 
-def _id_place() -> Column:
-    return F.pmod(F.xxhash64("first_id"), F.lit(FILTER_BITS))
+def _place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(FILTER_BITS))
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
+def _id_filter(ids: DataFrame, doc_id: str) -> np.ndarray:
     """Bitmap of hashed ids, ``FILTER_BITS`` bits whatever the number of ids."""
-    place = _id_place() + 1  # these functions count from one
+    place = _place(doc_id) + 1  # these functions count from one
     parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
@@ -185,19 +189,23 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
+def _passes(bitmap: np.ndarray, places: pa.Array) -> pa.Array:
+    places = places.to_numpy()
+    return pa.array((bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Whole shingle sets of the documents in ``wanted(set_id, first_id)``, once per set.
 
     The texts stay where they are read: a bitmap of fixed size passes the
     wanted documents and few others, which the join at the end removes.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(wanted))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(wanted, "first_id"))
 
     def build(batches):
         for batch in batches:
-            place = batch["place"].fill_null(0).to_numpy()
-            passes = (bitmap.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-            found = list(shingle_sets(batch["text"].filter(pa.array(passes)), width))
+            passes = _passes(bitmap.value, batch["place"])
+            found = list(shingle_sets(batch["text"].filter(passes), width))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([_set_id(s) for s in found], pa.int64()),
@@ -208,8 +216,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             )
 
     return (
-        docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string"))
-        .select("text", _id_place().alias("place"))
+        docs.select(F.col("text").cast("string"), _place("doc_id").alias("place"))
         .mapInArrow(build, "set_id long, n_shingles long, shingles binary")
         .join(wanted.select("set_id"), "set_id", "left_semi")
         .dropDuplicates(["set_id"])
@@ -304,7 +311,7 @@ def _candidates(first: DataFrame, percent: int) -> DataFrame:
             )
         ).alias("key"),
     )
-    keys = stored(subsets.union(lists), "jaccard-keys")
+    keys = stored(subsets.union(lists), "candidate-keys")
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return keys.join(hubs, "key").where("set_id != dst").select(F.col("set_id").alias("src"), "dst").distinct()
 
@@ -389,41 +396,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     * Rows that repeat a ``doc_id`` are judged by their own text each.
     * Any other columns are ignored; an empty table gives an empty result.
     """
-    share = min(1.0, 2.5 * (100 - percent) / 100)
-    rows = stored(_sketched(docs, width, share), "jaccard-sets")
-    sets = stored(
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    share = min(1.0, 2 * (100 - percent) / 100)
+    rows = scratch.store(_sketched(docs, width, share), "sets")
+    sets = scratch.store(
         rows.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("low").alias("low")),
-        "jaccard-distinct",
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")),
+        "distinct",
     )
     # A smaller set links only with sets equal to it, which are joined already.
-    pairable = sets.where(F.col("n_shingles") * (100 - percent) >= percent)
-    wanted = stored(_with_partners(pairable, "low", share, percent).select("set_id", "first_id"), "jaccard-kept")
-    full = stored(_full_sets(docs, wanted, width), "jaccard-full")
-    left = stored(_with_partners(full, "shingles", 1.0, percent).drop("n_unique"), "jaccard-left")
-    first = stored(_first_shingles(left, percent), "jaccard-first")
+    can_pair = F.col("n_shingles") * (100 - percent) >= percent
+    hashes = rows.where(F.col("doc_id").isNotNull() & can_pair).select("set_id", "low")
+    wanted = scratch.store(
+        _with_partners(sets.where(can_pair), hashes, "low", share, percent).select("set_id", "first_id"), "wanted"
+    )
+    full = scratch.store(_full_sets(docs, wanted, width), "full")
+    left = scratch.store(_with_partners(full, full, "shingles", 1.0, percent).drop("n_unique"), "left")
+    first = scratch.store(_first_shingles(left, percent), "first")
     groups = connected_components(_candidates(first, percent))
-    linked = connected_components(stored(_links(left, groups, percent), "jaccard-links"))
+    linked = connected_components(scratch.store(_links(left, groups, percent), "links"))
     labels = sets.select("set_id", "first_id").join(linked, F.col("set_id") == F.col("node"), "left")
     smallest = (
         labels.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("component_id"))
     )
-    component_of = stored(
+    component_of = scratch.store(
         labels.join(smallest, "component", "left").select(
             F.col("set_id"), F.coalesce("component_id", "first_id").alias("component_id")
         ),
-        "jaccard-components",
+        "components",
     )
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
-    return rows.where(~alone).join(component_of, "set_id").select("doc_id", "n_shingles", "component_id").union(
-        rows.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    )
-
-
-def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of near-equal documents: three-word shingles, Jaccard similarity of at least 0.9."""
-    return near_duplicates(corpus_table(spark, base_dir, "documents"), width=3, percent=90)
+    found = rows.where(~alone).join(component_of, "set_id").select("doc_id", "n_shingles", "component_id")
+    rest = rows.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    result = stored(found.union(rest), "near-duplicate-groups")
+    scratch.clear()
+    return result
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -432,11 +440,20 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows without ``doc_id`` stay.  Of rows that repeat both id and text, one
     stays.  The texts are not moved for the documents that have no copies.
     """
-    groups = stored(near_duplicates(docs, width, percent), "jaccard-groups")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    groups = near_duplicates(docs, width, percent)
+    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    # A bitmap of fixed size passes all but a few of the other documents without a join.
+    bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(copies, "doc_id"))
+
+    @F.arrow_udf("boolean")
+    def may_be_copy(places: pa.Array) -> pa.Array:
+        return _passes(bitmap.value, places)
+
+    checked = docs.where(may_be_copy(_place("doc_id"))).join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where(~may_be_copy(_place("doc_id"))).union(checked)
     repeated = stored(
         groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-        "jaccard-repeated",
+        "repeated-ids",
     )
     if not repeated.isEmpty():
         once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -35,3 +35,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, in a folder of their own that the job can clear."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder = spark, new_run_dir(spark, job)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` of this job and read it back."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def clear(self) -> None:
+        """Remove the folder.  No table that is still to be read may depend on it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
