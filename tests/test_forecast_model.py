@@ -79,8 +79,8 @@ def test_early_stop_scan_on_fixed_curve():
 
 def test_planted_signal_is_learned(spark):
     # Made-up rows for the test: the label is a step function of feature 0.
-    rows = [([float(i % 10), float((i * 7) % 13)], 3.0 if i % 10 >= 5 else 0.0) for i in range(200)]
-    df = boosting.as_vectors(spark.createDataFrame(rows, "features array<double>, label double"))
+    rows = [(i, [float(i % 10), float((i * 7) % 13)], 3.0 if i % 10 >= 5 else 0.0) for i in range(200)]
+    df = boosting.as_vectors(spark.createDataFrame(rows, "role_id long, features array<double>, label double"))
     settings = BoostingSettings(learning_rate=0.3, max_rounds=15, feature_subset="all")
     run = boosting.boost(df, settings, "label")
     pred = run.model.predict(df).collect()
@@ -90,11 +90,11 @@ def test_planted_signal_is_learned(spark):
     assert all(t.featureImportances[0] >= t.featureImportances[1] for t in run.model.trees)
 
 
-def test_concurrent_refit_equals_sequential_refit(spark):
+def test_refit_has_the_best_round_count(spark):
     # Made-up rows for the test: a noisy step in feature 0, two windows.
-    train = [([float(i % 10), float((i * 3) % 7)], (1.0 if i % 10 >= 5 else 0.0) + (i % 3) * 0.1) for i in range(150)]
-    valid = [([float(i % 10), float((i * 5) % 7)], (1.0 if i % 10 >= 4 else 0.0) + (i % 4) * 0.1) for i in range(150)]
-    schema = "features array<double>, label double"
+    train = [(i, [float(i % 10), float((i * 3) % 7)], (1.0 if i % 10 >= 5 else 0.0) + (i % 3) * 0.1) for i in range(150)]
+    valid = [(i, [float(i % 10), float((i * 5) % 7)], (1.0 if i % 10 >= 4 else 0.0) + (i % 4) * 0.1) for i in range(150)]
+    schema = "role_id long, features array<double>, label double"
     tr = boosting.as_vectors(spark.createDataFrame(train, schema))
     va = boosting.as_vectors(spark.createDataFrame(valid, schema))
     settings = BoostingSettings(learning_rate=0.3, max_rounds=40, patience=5, feature_subset="all", min_instances_per_node=5)
