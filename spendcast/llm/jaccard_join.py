@@ -28,15 +28,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
 from spendcast.llm.tables import Scratch, corpus_table, stored
-from spendcast.llm.words import hashed_words, mix
+from spendcast.llm.words import hashed_words, mix, text_slices
 
 # Shingle hashes that one task of the uniqueness count holds, on average.
 HASHES_PER_RANGE = 1 << 21
+# Texts and sets are worked on in parts of this many bytes, whatever the size of an Arrow batch.
+PART_BYTES = 1 << 22
 # A candidate group is split into blocks of about this many sets or shingles.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 1 << 22
@@ -69,6 +72,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield short
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PART_BYTES`` of ``column``, or of one row."""
+    for batch in batches:
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        for first, last in text_slices(np.r_[0, np.cumsum(lengths, dtype=np.int64)], PART_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -78,7 +89,7 @@ def _sketched(docs: DataFrame, width: int, share: float) -> DataFrame:
     limit = np.uint64(int(share * ((1 << 64) - 1)))
 
     def sketch(batches):
-        for batch in batches:
+        for batch in _parts(batches, "text"):
             sizes, ids, low = [], [], []
             for s in shingle_sets(batch["text"], width):
                 sizes.append(len(s))
@@ -106,7 +117,7 @@ def _unique_counts(sets: DataFrame, column: str, share: float, total: int) -> Da
     shift = np.uint64(max(0, (int(share * (1 << 64)) // ranges).bit_length() - 32))
 
     def deal(batches):
-        for batch in batches:
+        for batch in _parts(batches, column):
             ids, first = np.unique(batch["set_id"].to_numpy(), return_index=True)
             rows = batch[column].take(pa.array(first)).to_pylist()
             hashes = np.frombuffer(b"".join(rows), np.uint64)
@@ -203,7 +214,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(wanted, "first_id"))
 
     def build(batches):
-        for batch in batches:
+        for batch in _parts(batches, "text"):
             passes = _passes(bitmap.value, batch["place"])
             found = list(shingle_sets(batch["text"].filter(passes), width))
             yield pa.RecordBatch.from_arrays(
@@ -233,7 +244,7 @@ def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def spread(batches):
-        for batch in batches:
+        for batch in _parts(batches, "shingles"):
             rows = batch["shingles"].to_pylist()
             lengths = [len(r) // 8 for r in rows]
             yield pa.RecordBatch.from_arrays(

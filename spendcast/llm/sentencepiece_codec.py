@@ -31,7 +31,7 @@ from spendcast.llm.words import flat_ranges, hash_spans, mix, text_buffers, text
 
 SPACE_MARK = "▁"
 # Text is encoded in slices of about this many bytes.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _SEPARATOR = 0xFF  # never part of UTF-8
 _NONE, _START, _UNKNOWN = -3, -2, -1
 _CACHE_BITS = 20
