@@ -326,8 +326,8 @@ class Encoder:
 class Decoder:
     """Turns piece ids back into text."""
 
-    def __init__(self, model: PieceModel, names: tuple[bytes, ...] | None = None):
-        pieces = list(names or model.pieces)
+    def __init__(self, model: PieceModel):
+        pieces = list(model.pieces)
         for value, i in enumerate(model.byte_ids):
             pieces[i] = bytes([value])
         self.lengths = np.array([len(p) for p in pieces])
@@ -381,6 +381,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
                     ],
                     ["doc_id", "n_tokens", "token_ids", "restored"],
                 )
+            # Workers live on after the task; what Arrow keeps in reserve would add up.
+            pa.default_memory_pool().release_unused()
 
     return docs.selectExpr("doc_id", "cast(text AS string) AS text").mapInArrow(
         encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean"
