@@ -6,11 +6,12 @@ Bloom filter: a bigram seen 2**q times is entered q times, as (bigram, 1) to
 (bigram, q).  A lookup probes the levels one after the other until one is
 missing, so frequent bigrams cost a few probes more and all others one.
 
-Learning and scoring never hold the vocabulary in one place.  Texts become
-blocks of word numbers with a list of the block's distinct words.  Words are
-dealt into hash ranges; the task of a range counts its words and bigrams,
-builds its part of the filter, and later answers the blocks' questions about
-their words.  Only the filter, whose size is bounded, goes to every worker.
+Learning and scoring never hold the vocabulary or the filter in one place.
+Texts become blocks of word numbers with a list of the block's distinct words.
+Each block's distinct bigrams are dealt into hash ranges; the task of a range
+counts its words and bigrams, builds its part of the filter, and answers the
+blocks' questions about them from it.  More text makes more ranges, not larger
+ones, so the filter has room for every bigram at any size.
 """
 
 from __future__ import annotations
@@ -30,12 +31,8 @@ from spendcast.llm.words import hashed_words, mix
 
 BLOCK_TOKENS = 1 << 21
 TOKENS_PER_RANGE = 1 << 21
-# The filter has this many bits per entry, but no more than its limit; if that
-# is too small, each range leaves out its rarest bigrams and the words'
-# frequencies stand in for them.
 BITS_PER_ENTRY = 20
 PROBES = 6
-MAX_FILTER_BYTES = 1 << 28
 MIN_BIGRAM_COUNT = 2
 DISCOUNT = 0.75
 SMOOTHING = 0.1
@@ -110,23 +107,34 @@ def _home(context: np.ndarray, word: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return np.where(np.isin(context, hot), word, context)
 
 
+def _distinct_bigrams(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of a block's distinct bigrams, in order, and which of them each token ends."""
+    before = _previous(tokens, int(np.searchsorted(words, END)))
+    pairs, which = np.unique(before.astype(np.uint64) << np.uint64(32) | tokens, return_inverse=True)
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), which
+
+
+def _dealt(context: np.ndarray, word: np.ndarray, ranges: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts bigrams range by range, and their ranges in that order."""
+    part = _range_of(_home(context, word, hot), ranges)
+    order = np.argsort(part.astype(np.uint16) if ranges < 1 << 16 else part, kind="stable")
+    return order, part[order]
+
+
 def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
-    """Distinct bigrams of the training texts of each block, packed by range."""
+    """Distinct bigrams of each block with their counts in its training texts, packed by range."""
 
     def deal(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
-                end = int(np.searchsorted(words, END))
                 learn = np.repeat(_numbers(row["held_out"], np.uint8) == 0, _numbers(row["sizes"], np.int64))
-                pairs = _previous(tokens, end)[learn].astype(np.uint64) << np.uint64(32) | tokens[learn]
-                pairs, counts = np.unique(pairs, return_counts=True)
-                context, word = words[pairs >> np.uint64(32)], words[pairs & np.uint64(0xFFFFFFFF)]
-                part = _range_of(_home(context, word, hot), ranges)
-                order = np.argsort(part.astype(np.uint16) if ranges < 1 << 16 else part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(cuts))
-                spans = [order[cuts[r] : cuts[r + 1]] for r in filled]
+                context, word, which = _distinct_bigrams(words, tokens)
+                counts = np.bincount(which[learn], minlength=len(context))
+                context, word = words[context], words[word]
+                order, part = _dealt(context, word, ranges, hot)
+                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+                spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
                 # Within a range the pairs are still sorted by context, so each context is sent once.
                 columns = [[], [], [], []]
                 for span in spans:
@@ -136,117 +144,104 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                     columns[2].append((word[span] >> np.uint64(32)).astype(np.uint32).tobytes())
                     columns[3].append(counts[span].astype(np.uint32).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                    ["range", "contexts", "runs", "next", "counts"],
+                    [
+                        pa.array([row["block"]] * len(spans), pa.string()),
+                        pa.array(part[cuts[:-1]].astype(np.int32)),
+                        *(pa.array(c, pa.binary()) for c in columns),
+                    ],
+                    ["block", "range", "contexts", "runs", "next", "counts"],
                 )
 
-    return blocks.select("words", "tokens", "held_out", "sizes").mapInArrow(
-        deal, "range int, contexts binary, runs binary, next binary, counts binary"
+    return blocks.select("block", "words", "tokens", "held_out", "sizes").mapInArrow(
+        deal, "block string, range int, contexts binary, runs binary, next binary, counts binary"
     )
 
 
-def _bits(context: np.ndarray, following: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+def _bits(context: np.ndarray, following: np.ndarray, level: int, size: int) -> np.ndarray:
     """Bit numbers of ``(bigram, level)`` in a filter part of ``size`` bits, one row per probe."""
-    one = mix(context + following * np.uint64(0x9E3779B97F4A7C15) + np.asarray(level, dtype=np.uint64))
+    one = mix(context + following * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level))
     two = mix(one) | np.uint64(1)
-    return (one + np.arange(PROBES, dtype=np.uint64)[:, None] * two) % np.asarray(size, dtype=np.uint64)
+    return (one + np.arange(PROBES, dtype=np.uint64)[:, None] * two) % np.uint64(size)
 
 
-def _learned(limit: int, hot: np.ndarray):
-    """Count the words and bigrams of a range and build its part of the filter."""
+def _filter(context: np.ndarray, following: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The bits of a filter part that holds each bigram with levels 1 to its own."""
+    size = 8 * max(1, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
+    bits = np.zeros(size, dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at = levels >= level
+        bits[_bits(context[at], following[at], level, size)] = True
+    return bits
 
-    def learn(table: pa.Table) -> pa.Table:
-        contexts, runs, following, counts = (
-            _numbers(b"".join(table[c].to_pylist()), kind)
-            for c, kind in (("contexts", np.uint64), ("runs", np.uint32), ("next", np.uint32), ("counts", np.uint32))
-        )
-        words, which = np.unique(contexts, return_inverse=True)
-        pairs = np.repeat(which, runs).astype(np.uint64) << np.uint64(32) | following
-        order = np.argsort(pairs)
-        first = np.flatnonzero(np.r_[True, pairs[order][1:] != pairs[order][:-1]])
-        total = np.add.reduceat(counts[order].astype(np.int64), first)
-        pairs = pairs[order[first]]
-        context, following = (pairs >> np.uint64(32)).astype(np.int64), pairs & np.uint64(0xFFFFFFFF)
-        seen = np.bincount(context, weights=total, minlength=len(words)).astype(np.int64)
-        # The lowest least count whose entries fit the limit; entries fall at every power of two.
-        levels = np.floor(np.log2(total)).astype(np.int64)
-        least = MIN_BIGRAM_COUNT
-        while levels[total >= least].sum() * BITS_PER_ENTRY > limit * 8:
-            least *= 2
-        kept = total >= least
-        context, following, levels = context[kept], following[kept], levels[kept]
-        mass = np.bincount(context, weights=2.0**levels - DISCOUNT, minlength=len(words))
-        size = 8 * max(1, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
-        bits = np.zeros(size, dtype=bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            at = levels >= level
-            bits[_bits(words[context[at]], following[at], level, size)] = True
-        split = np.isin(words, hot)
-        return pa.table(
-            {
-                "range": table["range"][:1],
-                "words": pa.array([words[~split].tobytes()], pa.binary()),
-                "seen": pa.array([seen[~split].tobytes()], pa.binary()),
-                "mass": pa.array([mass[~split].tobytes()], pa.binary()),
-                "hot_words": pa.array([words[split].view(np.int64).tolist()], pa.list_(pa.int64())),
-                "hot_seen": pa.array([seen[split].tolist()], pa.list_(pa.int64())),
-                "hot_mass": pa.array([mass[split].tolist()], pa.list_(pa.float64())),
-                "filter": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                "n_tokens": pa.array([int(seen.sum())]),
-                "n_words": pa.array([int((~split).sum())]),
-            }
-        )
 
-    return learn
+def _looked_up(bits: np.ndarray, context: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The highest level of each bigram in a filter part, 0 for bigrams that it lacks."""
+    found = np.zeros(len(context), dtype=np.uint8)
+    for low in range(0, len(context), 1 << 18):
+        left, level = np.arange(low, min(low + (1 << 18), len(context))), 0
+        while len(left):
+            level += 1
+            left = left[bits[_bits(context[left], following[left], level, len(bits))].all(axis=0)]
+            found[left] = level
+    return found
 
 
 LEARNED = (
-    "range int, words binary, seen binary, mass binary, hot_words array<long>, hot_seen array<long>, "
-    "hot_mass array<double>, filter binary, n_tokens long, n_words long"
+    "block string, range int, seen binary, mass binary, levels binary, "
+    "hot_words array<long>, hot_seen array<long>, hot_mass array<double>, n_tokens long, n_words long"
 )
 
 
-def _answers(blocks: DataFrame, learned: DataFrame, ranges: int) -> DataFrame:
-    """For every block, the training counts and backoff masses of its distinct words, by range."""
+def _learned(hot: np.ndarray):
+    """Count the words and bigrams of a range, build its part of the filter and answer the blocks from it.
 
-    def ask(batches):
-        for batch in batches:
-            for block, words in zip(batch["block"].to_pylist(), batch["words"].to_pylist()):
-                words = _numbers(words, np.uint64)  # sorted, so the ranges follow each other
-                cuts = np.searchsorted(_range_of(words, ranges), np.arange(ranges + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([block] * len(filled), pa.string()),
-                        pa.array(filled, pa.int32()),
-                        pa.array([words[cuts[r] : cuts[r + 1]].tobytes() for r in filled], pa.binary()),
-                    ],
-                    ["block", "range", "words"],
-                )
+    Each block gets the training counts and backoff masses of its words and the
+    levels of its bigrams, in the order in which it sent them.  One more row,
+    without a block, has the range's totals and its share of the hot words.
+    """
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        words, seen, mass = (
-            _numbers(b"".join(known[c].to_pylist()), kind)
-            for c, kind in (("words", np.uint64), ("seen", np.int64), ("mass", np.float64))
-        )
-        out_seen, out_mass = [], []
-        for own in asked["words"].to_pylist():
-            own = _numbers(own, np.uint64)
-            at = np.minimum(np.searchsorted(words, own), max(len(words) - 1, 0))
-            found = words[at] == own if len(words) else np.zeros(len(own), dtype=bool)
-            for source, out in ((seen, out_seen), (mass, out_mass)):
-                values = np.zeros(len(own), dtype=source.dtype)
-                values[found] = source[at[found]]
-                out.append(values.tobytes())
-        return pa.table(
-            {"block": asked["block"], "range": asked["range"], "seen": pa.array(out_seen, pa.binary()), "mass": pa.array(out_mass, pa.binary())}
+    def learn(table: pa.Table) -> pa.Table:
+        sent = table["contexts"].to_pylist()
+        contexts, runs, following, counts = (
+            _numbers(b"".join(values), kind)
+            for values, kind in (
+                (sent, np.uint64),
+                *((table[c].to_pylist(), np.uint32) for c in ("runs", "next", "counts")),
+            )
         )
+        word_cuts = np.cumsum([len(c) // 8 for c in sent])[:-1]
+        pair_cuts = np.cumsum([len(c.as_py()) // 4 for c in table["next"]])[:-1]
+        words, which = np.unique(contexts, return_inverse=True)
+        pairs, asked = np.unique(np.repeat(which, runs).astype(np.uint64) << np.uint64(32) | following, return_inverse=True)
+        total = np.bincount(asked, weights=counts).astype(np.int64)
+        context, following = (pairs >> np.uint64(32)).astype(np.int64), pairs & np.uint64(0xFFFFFFFF)
+        seen = np.bincount(context, weights=total, minlength=len(words)).astype(np.int64)
+        kept = total >= MIN_BIGRAM_COUNT
+        levels = np.floor(np.log2(total[kept])).astype(np.int64)
+        mass = np.bincount(context[kept], weights=2.0**levels - DISCOUNT, minlength=len(words))
+        bits = _filter(words[context[kept]], following[kept], levels)
+        levels = _looked_up(bits, words[context], following)[asked]
+        split = np.isin(words, hot)
+        own = [w[~split[w]] for w in np.split(which, word_cuts)]
+        none = [None] * len(own)
+        columns = [
+            [*table["block"].to_pylist(), None],
+            [*table["range"].to_pylist(), table["range"][0].as_py()],
+            [*(seen[w].tobytes() for w in own), None],
+            [*(mass[w].tobytes() for w in own), None],
+            [*(part.tobytes() for part in np.split(levels, pair_cuts)), None],
+            [*none, words[split].view(np.int64).tolist()],
+            [*none, seen[split].tolist()],
+            [*none, mass[split].tolist()],
+            [*none, int(seen.sum())],
+            [*none, int((seen[~split] > 0).sum())],
+        ]
+        long, double = pa.int64(), pa.float64()
+        kinds = [pa.string(), pa.int32(), *[pa.binary()] * 3, pa.list_(long), pa.list_(long), pa.list_(double), long, long]
+        names = [c.split()[0] for c in LEARNED.split(", ")]
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
-    requests = blocks.select("block", "words").mapInArrow(ask, "block string, range int, words binary")
-    known = learned.select("range", "words", "seen", "mass")
-    return requests.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(
-        answer, "block string, range int, seen binary, mass binary"
-    )
+    return learn
 
 
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -261,69 +256,43 @@ def score_documents(docs: DataFrame) -> DataFrame:
     the end.  Rows that repeat a ``doc_id`` or have none are scored one by
     one.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     blocks = stored(word_blocks(docs), "scoring-blocks")
     size = blocks.agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("blocks")).first()
     ranges = max(1, math.ceil((size["tokens"] or 0) / TOKENS_PER_RANGE))
     # Words hot in half of all blocks: there can be no more than 2 / HOT_SHARE of them.
     often = blocks.select(F.explode("hot").alias("word")).groupBy("word").count().where(F.col("count") * 2 >= size["blocks"])
     hot = np.sort(np.array([r["word"] for r in often.collect()], dtype=np.int64).view(np.uint64))
-    learned = stored(
-        _bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(MAX_FILTER_BYTES // ranges, hot), LEARNED),
-        "scoring-model",
-    )
-    parts = learned.select("range", "filter", "hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words").collect()
-    sizes = np.ones(ranges, dtype=np.int64)
+    learned = stored(_bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(hot), LEARNED), "scoring-model")
+    parts = learned.where("block IS NULL").select("hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words").collect()
     hot_seen, hot_mass = np.zeros(len(hot), dtype=np.int64), np.zeros(len(hot))
     for p in parts:
-        sizes[p["range"]] = len(p["filter"])
         at = np.searchsorted(hot, np.array(p["hot_words"], dtype=np.int64).view(np.uint64))
         hot_seen[at] += np.array(p["hot_seen"], dtype=np.int64)
         hot_mass[at] += np.array(p["hot_mass"])
-    starts = np.cumsum(sizes) - sizes
-    bloom = np.zeros(int(sizes.sum()), dtype=np.uint8)
-    for p in parts:
-        bloom[starts[p["range"]] : starts[p["range"]] + sizes[p["range"]]] = _numbers(p["filter"], np.uint8)
     train_tokens = sum(p["n_tokens"] for p in parts)
     n_words = sum(p["n_words"] for p in parts) + int((hot_seen > 0).sum())
-    shared = spark.sparkContext.broadcast(bloom)
-
-    def bigram_counts(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Counts rounded down to powers of two, 0 for bigrams that the filter lacks."""
-        part = _range_of(_home(context, word, hot), ranges).astype(np.int64)
-        following = word >> np.uint64(32)
-        counts, left, level = np.zeros(len(word)), np.arange(len(word)), 0
-        while len(left):
-            level += 1
-            for probe in range(PROBES):
-                bit = _bits(context[left], following[left], level, 8 * sizes[part[left]])[probe].astype(np.int64)
-                left = left[(shared.value[starts[part[left]] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 > 0]
-            counts[left] = 2.0**level
-        return counts
 
     def score(blocks_: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: blocks_[c][0].as_py() for c in ("doc_ids", "held_out", "sizes", "words", "tokens")}
         words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
         answers = answers.sort_by("range")
-        seen = _numbers(b"".join(answers["seen"].to_pylist()), np.int64).copy()
-        mass = _numbers(b"".join(answers["mass"].to_pylist()), np.float64).copy()
-        for h, n, m in zip(hot, hot_seen, hot_mass):
-            at = np.searchsorted(words, h)
-            if at < len(words) and words[at] == h:
-                seen[at], mass[at] = n, m
+        seen, mass = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
+        # Every word stands before another or an end, so the ranges' answers cover all words but the hot ones.
+        own = ~np.isin(words, hot)
+        seen[own] = _numbers(b"".join(answers["seen"].to_pylist()), np.int64)
+        mass[own] = _numbers(b"".join(answers["mass"].to_pylist()), np.float64)
+        at = np.searchsorted(hot, words[~own])
+        seen[~own], mass[~own] = hot_seen[at], hot_mass[at]
         frequency = (seen + SMOOTHING) / (train_tokens + SMOOTHING * (n_words + 1))
         # A word never met as a context leaves everything to the frequencies.
         rest = 1 - mass / np.maximum(seen, 1)
         lengths = _numbers(row["sizes"], np.int64)
-        ends = np.cumsum(lengths)
-        before = _previous(tokens, int(np.searchsorted(words, END)))
-        likelihood = np.empty(len(tokens))
-        for low in range(0, len(tokens), 1 << 18):
-            a, b = before[low : low + (1 << 18)], tokens[low : low + (1 << 18)]
-            counts = bigram_counts(words[a], words[b])
-            own = np.where(counts > 0, counts - DISCOUNT, 0) / np.maximum(seen[a], 1)
-            likelihood[low : low + len(a)] = np.log10(np.minimum(own * (seen[a] > 0) + rest[a] * frequency[b], 1))
-        begin = ends - lengths
+        context, word, which = _distinct_bigrams(words, tokens)
+        levels = np.empty(len(context), dtype=np.uint8)
+        levels[_dealt(words[context], words[word], ranges, hot)[0]] = _numbers(b"".join(answers["levels"].to_pylist()), np.uint8)
+        share = np.where(levels > 0, 2.0**levels - DISCOUNT, 0) / np.maximum(seen[context], 1)
+        likelihood = np.log10(np.minimum(share * (seen[context] > 0) + rest[context] * frequency[word], 1))
+        begin = np.cumsum(lengths) - lengths
         return pa.table(
             {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
@@ -331,12 +300,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((seen[tokens] > 0).astype(np.int64), begin),
                 "base_score": np.add.reduceat(np.log10(frequency)[tokens], begin),
-                "score": np.add.reduceat(likelihood, begin),
+                "score": np.add.reduceat(likelihood[which], begin),
             }
         )
 
     texts = blocks.select("block", "doc_ids", "held_out", "sizes", "words", "tokens")
-    scored = texts.groupBy("block").cogroup(_answers(blocks, learned, ranges).groupBy("block")).applyInArrow(score, SCORED)
+    answers = learned.where("block IS NOT NULL").select("block", "range", "seen", "mass", "levels")
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORED)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -66,6 +66,15 @@ def test_scores_equal_those_of_the_exact_model(spark, monkeypatch, tokens_per_ra
     assert exact > 0.95 * len(want)
 
 
+def test_no_bigram_is_left_out_for_lack_of_room(spark, monkeypatch):
+    # A million ranges with large entries: the filter has to grow with them.
+    monkeypatch.setattr(ngram_scoring, "TOKENS_PER_RANGE", 1 / (1 << 14))
+    monkeypatch.setattr(ngram_scoring, "BITS_PER_ENTRY", 2000)
+    rows = [(1, "a b c " * 20, False), (2, "a b", True), (3, "b a", True)]
+    got = {r["doc_id"]: r["score"] for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got == pytest.approx({i: want[4] for i, want in expected(rows).items()})
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", False)] * 3 + [(None, "a b", True)], "doc_id long, text string, held_out boolean")
     got = score_documents(docs).collect()
