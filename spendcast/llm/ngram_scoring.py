@@ -2,9 +2,10 @@
 
 The model is a bigram model that backs off to word frequencies.  Word counts
 are exact.  Bigram counts are rounded down to powers of two and kept in a
-Bloom filter: a bigram seen 2**q times is entered q times, as (bigram, 1) to
-(bigram, q).  A lookup probes the levels one after the other until one is
-missing, so frequent bigrams cost a few probes more and all others one.
+Bloom filter: a bigram seen 2**q times is entered q + 1 times, as (bigram, 1)
+to (bigram, q + 1), so one seen once has a level too.  A lookup probes the
+levels one after the other until one is missing, so frequent bigrams cost a
+few probes more than others.
 
 Learning and scoring never hold the vocabulary or the filter in one place.
 Texts become blocks of word numbers with a list of the block's distinct words.
@@ -33,7 +34,8 @@ BLOCK_TOKENS = 1 << 21
 TOKENS_PER_RANGE = 1 << 21
 BITS_PER_ENTRY = 20
 PROBES = 6
-MIN_BIGRAM_COUNT = 2
+# Bigrams are looked up in slices of this many, so that the working arrays stay small.
+SLICE = 1 << 18
 DISCOUNT = 0.75
 SMOOTHING = 0.1
 # A word that follows or ends more than this share of a block's tokens is split by what comes after it.
@@ -81,6 +83,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 if size >= BLOCK_TOKENS:
                     yield flush()
                     parts, size = [], 0
+                    pa.default_memory_pool().release_unused()
         if parts:
             yield flush()
 
@@ -107,11 +110,16 @@ def _home(context: np.ndarray, word: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return np.where(np.isin(context, hot), word, context)
 
 
-def _distinct_bigrams(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of a block's distinct bigrams, in order, and which of them each token ends."""
-    before = _previous(tokens, int(np.searchsorted(words, END)))
-    pairs, which = np.unique(before.astype(np.uint64) << np.uint64(32) | tokens, return_inverse=True)
-    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), which
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The bigram that each token of a block ends, as two word numbers in one value."""
+    pairs = _previous(tokens, int(np.searchsorted(words, END))).astype(np.uint64)
+    pairs <<= np.uint64(32)
+    pairs |= tokens
+    return pairs
+
+
+def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
 
 
 def _dealt(context: np.ndarray, word: np.ndarray, ranges: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,9 +137,12 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
             for row in batch.to_pylist():
                 words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
                 learn = np.repeat(_numbers(row["held_out"], np.uint8) == 0, _numbers(row["sizes"], np.int64))
-                context, word, which = _distinct_bigrams(words, tokens)
-                counts = np.bincount(which[learn], minlength=len(context))
-                context, word = words[context], words[word]
+                pairs = _pairs(words, tokens)
+                learned, times = np.unique(pairs[learn], return_counts=True)
+                pairs = np.unique(pairs)
+                counts = np.zeros(len(pairs), dtype=np.uint32)
+                counts[np.searchsorted(pairs, learned)] = times
+                context, word = (words[w] for w in _split(pairs))
                 order, part = _dealt(context, word, ranges, hot)
                 cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
                 spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
@@ -142,7 +153,7 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                     columns[0].append(context[span][first].tobytes())
                     columns[1].append(np.diff(np.r_[first, len(span)]).astype(np.uint32).tobytes())
                     columns[2].append((word[span] >> np.uint64(32)).astype(np.uint32).tobytes())
-                    columns[3].append(counts[span].astype(np.uint32).tobytes())
+                    columns[3].append(counts[span].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["block"]] * len(spans), pa.string()),
@@ -151,6 +162,8 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                     ],
                     ["block", "range", "contexts", "runs", "next", "counts"],
                 )
+                # Workers live on after the task; what Arrow keeps in reserve would add up.
+                pa.default_memory_pool().release_unused()
 
     return blocks.select("block", "words", "tokens", "held_out", "sizes").mapInArrow(
         deal, "block string, range int, contexts binary, runs binary, next binary, counts binary"
@@ -164,21 +177,23 @@ def _bits(context: np.ndarray, following: np.ndarray, level: int, size: int) ->
     return (one + np.arange(PROBES, dtype=np.uint64)[:, None] * two) % np.uint64(size)
 
 
-def _filter(context: np.ndarray, following: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def _filter(context: np.ndarray, following: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
     """The bits of a filter part that holds each bigram with levels 1 to its own."""
-    size = 8 * max(1, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
+    size = max(8, int(levels.sum()) * bits_per_entry)
     bits = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        at = levels >= level
-        bits[_bits(context[at], following[at], level, size)] = True
+        at = np.flatnonzero(levels >= level)
+        for low in range(0, len(at), SLICE):
+            some = at[low : low + SLICE]
+            bits[_bits(context[some], following[some], level, size)] = True
     return bits
 
 
 def _looked_up(bits: np.ndarray, context: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The highest level of each bigram in a filter part, 0 for bigrams that it lacks."""
     found = np.zeros(len(context), dtype=np.uint8)
-    for low in range(0, len(context), 1 << 18):
-        left, level = np.arange(low, min(low + (1 << 18), len(context))), 0
+    for low in range(0, len(context), SLICE):
+        left, level = np.arange(low, min(low + SLICE, len(context))), 0
         while len(left):
             level += 1
             left = left[bits[_bits(context[left], following[left], level, len(bits))].all(axis=0)]
@@ -216,10 +231,10 @@ def _learned(hot: np.ndarray):
         total = np.bincount(asked, weights=counts).astype(np.int64)
         context, following = (pairs >> np.uint64(32)).astype(np.int64), pairs & np.uint64(0xFFFFFFFF)
         seen = np.bincount(context, weights=total, minlength=len(words)).astype(np.int64)
-        kept = total >= MIN_BIGRAM_COUNT
-        levels = np.floor(np.log2(total[kept])).astype(np.int64)
-        mass = np.bincount(context[kept], weights=2.0**levels - DISCOUNT, minlength=len(words))
-        bits = _filter(words[context[kept]], following[kept], levels)
+        kept = total > 0
+        levels = 1 + np.floor(np.log2(total[kept])).astype(np.int64)
+        mass = np.bincount(context[kept], weights=2.0 ** (levels - 1) - DISCOUNT, minlength=len(words))
+        bits = _filter(words[context[kept]], following[kept], levels, BITS_PER_ENTRY)
         levels = _looked_up(bits, words[context], following)[asked]
         split = np.isin(words, hot)
         own = [w[~split[w]] for w in np.split(which, word_cuts)]
@@ -287,11 +302,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
         # A word never met as a context leaves everything to the frequencies.
         rest = 1 - mass / np.maximum(seen, 1)
         lengths = _numbers(row["sizes"], np.int64)
-        context, word, which = _distinct_bigrams(words, tokens)
+        pairs = _pairs(words, tokens)
+        distinct = np.unique(pairs)
+        context, word = _split(distinct)
         levels = np.empty(len(context), dtype=np.uint8)
         levels[_dealt(words[context], words[word], ranges, hot)[0]] = _numbers(b"".join(answers["levels"].to_pylist()), np.uint8)
-        share = np.where(levels > 0, 2.0**levels - DISCOUNT, 0) / np.maximum(seen[context], 1)
+        share = np.where(levels > 0, 2.0**levels / 2 - DISCOUNT, 0) / np.maximum(seen[context], 1)
         likelihood = np.log10(np.minimum(share * (seen[context] > 0) + rest[context] * frequency[word], 1))
+        scores = np.empty(len(tokens))
+        for low in range(0, len(tokens), SLICE):
+            scores[low : low + SLICE] = likelihood[np.searchsorted(distinct, pairs[low : low + SLICE])]
         begin = np.cumsum(lengths) - lengths
         return pa.table(
             {
@@ -300,7 +320,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((seen[tokens] > 0).astype(np.int64), begin),
                 "base_score": np.add.reduceat(np.log10(frequency)[tokens], begin),
-                "score": np.add.reduceat(likelihood[which], begin),
+                "score": np.add.reduceat(scores, begin),
             }
         )
 

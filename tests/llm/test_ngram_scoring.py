@@ -20,7 +20,7 @@ def expected(rows):
     train = [tokens[i] for i, _, held in rows if not held]
     words = Counter(t for ts in train for t in ts)
     pairs = Counter(p for ts in train for p in zip([None, *ts], ts))
-    stored = {p: 2 ** int(math.log2(n)) - DISCOUNT for p, n in pairs.items() if n >= 2}
+    stored = {p: 2 ** int(math.log2(n)) - DISCOUNT for p, n in pairs.items()}
     mass = Counter()
     for (before, _), n in stored.items():
         mass[before] += n
@@ -66,6 +66,13 @@ def test_scores_equal_those_of_the_exact_model(spark, monkeypatch, tokens_per_ra
     assert exact > 0.95 * len(want)
 
 
+def test_a_bigram_seen_once_beats_an_unseen_one(spark):
+    rows = [(1, "a b", False), (2, "c d", False), (3, "a b", True), (4, "a d", True)]
+    got = {r["doc_id"]: r["score"] for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[3] > got[4]
+    assert got == pytest.approx({i: want[4] for i, want in expected(rows).items()})
+
+
 def test_no_bigram_is_left_out_for_lack_of_room(spark, monkeypatch):
     # A million ranges with large entries: the filter has to grow with them.
     monkeypatch.setattr(ngram_scoring, "TOKENS_PER_RANGE", 1 / (1 << 14))
