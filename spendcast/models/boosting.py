@@ -186,18 +186,34 @@ class BoostingRun:
         return self.model.prefix(self.stop.best_round) if self.stop else self.model
 
 
+def _spread(column: np.ndarray, bins: int) -> np.ndarray:
+    """At most ``bins`` values of a column: all of them if they fit, else those that share its rows evenly.
+
+    A value with more rows than its share takes one place and leaves the others
+    to the rest, so a column of mostly zeros keeps its other values apart.
+    """
+    values, counts = np.unique(column, return_counts=True)
+    if len(values) <= bins:
+        return values
+    alone = np.zeros(len(values), dtype=bool)
+    while (more := ~alone & (counts * (bins - alone.sum()) > counts[~alone].sum())).any():
+        alone |= more
+    rest = np.repeat(values[~alone], counts[~alone])
+    at = np.linspace(0, 1, bins - alone.sum())
+    return np.union1d(values[alone], np.quantile(rest, at, method="nearest"))
+
+
 def split_candidates(train: DataFrame, key: str, features: str, settings: BoostingSettings) -> list[list[float]]:
     """At most ``max_bins`` values per feature between which trees may split.
 
-    They are quantiles of a bounded sample, the ``sample_rows`` rows whose keys
+    They are taken from a bounded sample, the ``sample_rows`` rows whose keys
     have the smallest hashes, so they depend neither on partitioning nor on
     the order of rows.
     """
     place = F.xxhash64(F.lit(settings.seed), F.col(key))
     sample = train.orderBy(place, key).limit(settings.sample_rows).select(vector_to_array(features).alias("x"))
     values = np.array([r["x"] for r in sample.collect()])
-    at = np.linspace(0, 1, settings.max_bins)
-    return [np.unique(np.quantile(column, at, method="nearest")).tolist() for column in values.T]
+    return [_spread(column, settings.max_bins).tolist() for column in values.T]
 
 
 def snapped(features: str, candidates: list[list[float]]) -> Column:

@@ -90,6 +90,17 @@ def test_planted_signal_is_learned(spark):
     assert all(t.featureImportances[0] >= t.featureImportances[1] for t in run.model.trees)
 
 
+def test_rare_values_keep_their_split_points(spark):
+    # Made-up rows for the test: nine in ten pay nothing, the others each another amount.
+    rows = [(i, [float(i * i) if i % 10 == 0 else 0.0, float(i % 7)]) for i in range(1, 3001)]
+    df = boosting.as_vectors(spark.createDataFrame(rows, "role_id long, features array<double>"))
+    pay, few = boosting.split_candidates(df, "role_id", "features", BoostingSettings())
+    assert few == [float(i) for i in range(7)]
+    assert len(pay) == 32
+    snapped = df.select(boosting.vector_to_array(boosting.snapped("features", [pay, few]))[0].alias("pay"))
+    assert snapped.where("pay > 0").count() == 300
+
+
 def test_refit_has_the_best_round_count(spark):
     # Made-up rows for the test: a noisy step in feature 0, two windows.
     train = [(i, [float(i % 10), float((i * 3) % 7)], (1.0 if i % 10 >= 5 else 0.0) + (i % 3) * 0.1) for i in range(150)]
