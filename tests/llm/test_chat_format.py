@@ -1,3 +1,4 @@
+from spendcast.llm import chat_format
 from spendcast.llm.chat_format import rotate_perspectives
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -25,6 +26,21 @@ def test_each_speaker_is_the_assistant_once(spark):
         assert [view["text"][s["start"] : s["end"]] for s in view["spans"]] == [t + "<|im_end|>" for t in texts]
 
 
+def test_parts_join_to_the_whole_dialogue(spark, monkeypatch):
+    # A made-up dialogue in which bo speaks only at the start and cy only at the end.
+    rows = [(1, t, "ann", f"line {t}") for t in range(-3, 1600, 7)] + [(1, 1, "bo", "hi é🙂"), (1, 1599, "cy", "bye"), (1, None, "cy", "late")]
+    got = views(spark, rows)
+    monkeypatch.setattr(chat_format, "TURNS_PER_PART", 1 << 40)
+    numbered = views(spark, [r if r[1] is None else (1, r[1] + 3, *r[2:]) for r in rows])
+    for who in ("ann", "bo", "cy"):
+        parts = [got[1, part, who] for part in (-2, 0, 1, 2, 3, -1)]
+        text = "".join(p["text"] for p in parts)
+        assert text == numbered[1, 0, who]["text"] + numbered[1, -1, who]["text"]
+        assert [p["begins"] for p in parts] == [len("".join(q["text"] for q in parts[:i])) for i in range(6)]
+        said = [text[s["start"] : s["end"]] for p in parts for s in p["spans"]]
+        assert said == [t + "<|im_end|>" for _, _, role, t in rows if role == who]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, 0, None, "x"), (1, 1, "user", None), (1, None, "user", "late"),
