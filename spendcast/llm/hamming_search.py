@@ -27,8 +27,10 @@ CHUNK_QUERIES = 1 << 12
 
 
 def sign_code(vector: str) -> Column:
-    """One bit per component: whether it is positive.  Longer vectors count by their last 64 components."""
-    return F.aggregate(vector, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1) + (x > 0).cast("long"))
+    """One bit per component: whether it is positive.  A vector of more than 64 components is an error."""
+    code = F.aggregate(vector, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1) + (x > 0).cast("long"))
+    too_long = F.raise_error(F.lit(f"Sign codes hold vectors of up to {BITS} components."))
+    return F.when(F.size(vector) > BITS, too_long).otherwise(code)
 
 
 def _nearest_codes(k: int):

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spendcast.llm import hamming_search, hash_forest
@@ -29,6 +30,13 @@ def test_codes_equal_brute_force(spark, monkeypatch):
     assert not got
 
 
+def test_longer_vectors_are_not_cut_to_a_code(spark):
+    codes = spark.createDataFrame([([1.0] * 64,), ([-1.0] * 63 + [1.0],)], "v array<double>").select(hamming_search.sign_code("v"))
+    assert [r[0] for r in codes.collect()] == [-1, 1]
+    with pytest.raises(Exception, match="up to 64 components"):
+        spark.createDataFrame([([1.0] * 65,)], "v array<double>").select(hamming_search.sign_code("v")).collect()
+
+
 def brute_force(vectors, q, k):
     apart = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
     return sorted((d, i) for i, d in enumerate(apart) if i != q)[:k]
