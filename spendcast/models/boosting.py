@@ -1,55 +1,61 @@
-"""Gradient-boosted regression trees on Spark MLlib, boosted from the mean.
+"""Gradient-boosted regression trees, boosted from the mean on binned rows.
 
 The forecast and baseline models boost on squared error starting from the
 training mean, with every tree shrunk by the learning rate, and stop
 ``patience`` rounds after the last improvement on a validation frame.
-MLlib's ``GBTRegressor`` differs on two points that matter on small or weak
-signals: its first tree enters at full weight, and it cannot stop with
-patience.  So each round here fits one MLlib tree (a one-tree
-``RandomForestRegressor`` without bootstrap, which keeps per-node feature
-sampling) to the current residuals on the cluster, and the driver only keeps
-the fitted trees and one error value per round.
-
-Mapping of settings: 32 leaves become ``maxDepth=5``; a fraction of features
-per tree becomes the per-node ``featureSubsetStrategy``; the customary
-minimum of 20 rows per leaf becomes ``minInstancesPerNode=20``.
-
-The values between which trees may split are chosen once for all rounds, so
-no round has to search them again.  Each round adds one projection to the
-training frames; they are checkpointed to the shared work folder every few
-rounds, which cuts the lineage and lets a lost executor resume from the last
-checkpoint.
+
+All values are binned once, before the first round (see
+:mod:`spendcast.models.trees`).  Up to ``rows_per_task`` rows, one task then runs
+all rounds by itself, so a fit is one Spark job and many fits run side by side.
+Beyond that, the rows stay dealt over the cluster: every level of a tree is one
+job that adds up the histograms of all partitions.  Both ways run the same loop
+over sums of whole numbers and give the same trees.
+
+Mapping of settings: 32 leaves become a depth of 5; the customary minimum of 20
+rows per leaf holds.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.session import checkpoint_root
+from spendcast.models.trees import (
+    SPLIT_FIELDS,
+    TREE_FIELDS,
+    Splits,
+    Tree,
+    best_splits,
+    grow,
+    histograms,
+    node_groups,
+    slots_of,
+)
+from spendcast.session import new_run_dir, remove_run_dir, ship_package
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     learning_rate: float = 0.05
     max_depth: int = 5
-    feature_subset: str = "0.7"
+    feature_fraction: float = 0.7
     seed: int = 36
     max_rounds: int = 3000
     patience: int = 100
     max_bins: int = 32
-    min_instances_per_node: int = 20
-    checkpoint_every: int = 10
-    rows_per_partition: int = 50_000
+    min_rows_per_leaf: int = 20
+    # Rows of all frames together that one task may hold, one byte per feature.
+    rows_per_task: int = 100_000
+    # Rounds between two copies of the dealt rows with their latest predictions.
+    store_every: int = 10
+    # Bound of the sample that the bins are chosen from.
     sample_rows: int = 10_000
 
 
@@ -59,20 +65,77 @@ FORECAST_SETTINGS = BoostingSettings()
 
 # Baseline model: shrinkage 0.005, depth 13, 300 trees, all features.
 BASELINE_SETTINGS = BoostingSettings(
-    learning_rate=0.005, max_depth=13, feature_subset="all", seed=36, max_rounds=300, patience=0
+    learning_rate=0.005, max_depth=13, feature_fraction=1.0, seed=36, max_rounds=300, patience=0
 )
 
+# One row per tree, with its nodes as arrays and the summed squared errors of all frames after its round.
+TREE_SCHEMA = (
+    "round int, feature array<int>, bin array<int>, left array<int>, value array<double>, "
+    "gain array<double>, rows array<long>, errors array<long>"
+)
+
+
+# ------------------------------------------------------------------ bins
+
+
+def _spread(column: np.ndarray, bins: int) -> np.ndarray:
+    """At most ``bins`` values of a column: all of them if they fit, else those that share its rows evenly.
+
+    A value with more rows than its share takes one place and leaves the others
+    to the rest, so a column of mostly zeros keeps its other values apart.
+    """
+    values, counts = np.unique(column, return_counts=True)
+    if len(values) <= bins:
+        return values
+    alone = np.zeros(len(values), dtype=bool)
+    while (more := ~alone & (counts * (bins - alone.sum()) > counts[~alone].sum())).any():
+        alone |= more
+    rest = np.repeat(values[~alone], counts[~alone])
+    at = np.linspace(0, 1, bins - alone.sum())
+    return np.union1d(values[alone], np.quantile(rest, at, method="nearest"))
+
+
+def split_candidates(train: DataFrame, key: str, features: str, settings: BoostingSettings) -> list[list[float]]:
+    """At most ``max_bins`` values per feature between which trees may split.
+
+    They are taken from a bounded sample, the ``sample_rows`` rows whose keys
+    have the smallest hashes, so they depend neither on partitioning nor on
+    the order of rows.
+    """
+    place = F.xxhash64(F.lit(settings.seed), F.col(key))
+    sample = train.orderBy(place, key).limit(settings.sample_rows).select(features).toArrow()[features]
+    values = _matrix(sample.combine_chunks())
+    return [_spread(column, settings.max_bins).tolist() for column in values.T]
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def bin_edges(candidates: list[list[float]]) -> list[list[float]]:
+    """Bins meet half way between two candidates; a value on the edge belongs to the lower bin."""
+    return [((np.array(own[1:]) + np.array(own[:-1])) / 2).tolist() for own in candidates]
 
-# Trees are small; saving and loading them are independent jobs run side by side.
-IO_THREADS = 8
 
-# Trees scored between two checkpoints of the scored frame.
-PREDICT_CHECKPOINT_EVERY = 50
+def binned(rows: np.ndarray, edges: list[list[float]]) -> np.ndarray:
+    out = np.zeros(rows.shape, dtype=np.uint8)
+    for i, own in enumerate(edges):
+        out[:, i] = np.searchsorted(own, rows[:, i])
+    return out
 
 
-def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
-    """MLlib reads dense vectors; the arrays carry no nulls after encoding."""
-    return df.withColumn(col, array_to_vector(F.col(col)))
+def bins_column(features: str, edges: list[list[float]]) -> Column:
+    """The bins of an ``array<double>`` column, one byte per feature."""
+
+    @F.arrow_udf("binary")
+    def assign(rows: pa.Array) -> pa.Array:
+        bins = binned(_matrix(rows), edges) if len(rows) else np.zeros((0, len(edges)), dtype=np.uint8)
+        return pa.array([row.tobytes() for row in bins], pa.binary())
+
+    return assign(features)
+
+
+# ------------------------------------------------------------------ the model
 
 
 @dataclass
@@ -81,7 +144,8 @@ class BoostedTrees:
 
     init: float
     learning_rate: float
-    trees: list[RandomForestRegressionModel] = field(default_factory=list)
+    edges: list[list[float]]
+    trees: list[Tree] = field(default_factory=list)
 
     @property
     def rounds(self) -> int:
@@ -89,61 +153,53 @@ class BoostedTrees:
 
     def prefix(self, rounds: int) -> "BoostedTrees":
         """The model after its first ``rounds`` trees."""
-        return BoostedTrees(self.init, self.learning_rate, self.trees[:rounds])
+        return BoostedTrees(self.init, self.learning_rate, self.edges, self.trees[:rounds])
 
     def predict(self, df: DataFrame, out: str = "prediction", features: str = "features") -> DataFrame:
-        """Add ``out``: one narrow projection per tree.
-
-        Hundreds of nested projections overflow the planner's recursion, so
-        the scored frame is checkpointed every ``PREDICT_CHECKPOINT_EVERY``
-        trees; that also keeps analysis time linear in the tree count.
-        """
-        cur = df.withColumn("_f", F.lit(float(self.init)))
-        for i, tree in enumerate(self.trees):
-            cur = _add_tree(cur, tree, self.learning_rate, features)
-            if (i + 1) % PREDICT_CHECKPOINT_EVERY == 0:
-                cur = cur.checkpoint(eager=True)
-        return cur.withColumnRenamed("_f", out)
+        """Add ``out``, computed in one pass over the rows."""
+        ship_package(df.sparkSession)
+        init, rate, edges, trees = self.init, self.learning_rate, self.edges, self.trees
+
+        @F.arrow_udf("double")
+        def score(rows: pa.Array) -> pa.Array:
+            if not len(rows):
+                return pa.array([], pa.float64())
+            bins = binned(_matrix(rows), edges)
+            total = np.full(len(bins), init)
+            for tree in trees:
+                total += rate * tree.value[tree.leaves(bins)]
+            return pa.array(total)
+
+        return df.withColumn(out, score(features))
 
     def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
-        """Write every tree and a metadata line; the path must not exist yet."""
-        meta = {"init": self.init, "learning_rate": self.learning_rate, "rounds": self.rounds}
-        meta.update(extra or {})
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").text(
+        """Write the trees as a table and a metadata line; the path must not exist yet."""
+        meta = {"init": self.init, "learning_rate": self.learning_rate, "edges": self.edges, **(extra or {})}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{path}/metadata"
         )
-        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
-            list(pool.map(lambda it: it[1].write().save(f"{path}/trees/{it[0]:05d}"), enumerate(self.trees)))
+        rows = [(i, *[getattr(tree, name).tolist() for name in TREE_FIELDS], []) for i, tree in enumerate(self.trees)]
+        spark.createDataFrame(rows, TREE_SCHEMA).drop("errors").write.parquet(f"{path}/trees")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> tuple["BoostedTrees", dict]:
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
-            trees = list(
-                pool.map(lambda i: RandomForestRegressionModel.load(f"{path}/trees/{i:05d}"), range(meta["rounds"]))
-            )
-        return BoostedTrees(meta["init"], meta["learning_rate"], trees), meta
-
-
-def _add_tree(df: DataFrame, tree: RandomForestRegressionModel, rate: float, features: str) -> DataFrame:
-    scored = tree.setFeaturesCol(features).setPredictionCol("_t").transform(df)
-    return scored.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
-
-
-def _tree_learner(settings: BoostingSettings, round_index: int, label: str, features: str) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        featuresCol=features,
-        labelCol=label,
-        predictionCol="_t",
-        numTrees=1,
-        bootstrap=False,
-        subsamplingRate=1.0,
-        featureSubsetStrategy=settings.feature_subset,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_instances_per_node,
-        seed=settings.seed + round_index,
-    )
+        trees = _trees(spark.read.parquet(f"{path}/trees").orderBy("round").toArrow())
+        return BoostedTrees(meta["init"], meta["learning_rate"], meta["edges"], trees), meta
+
+
+def _trees(table: pa.Table) -> list[Tree]:
+    columns = [[np.array(row) for row in table[name].to_pylist()] for name in TREE_FIELDS]
+    return [Tree(*nodes) for nodes in zip(*columns)]
+
+
+def node_table(spark: SparkSession, model_path: str) -> DataFrame:
+    """Internal nodes of every saved tree: feature index, gain and row count."""
+    nodes = spark.read.parquet(f"{model_path}/trees").select(F.inline(F.arrays_zip("feature", "gain", "rows")))
+    return nodes.where("feature >= 0").withColumnRenamed("feature", "feature_index")
+
+
+# ------------------------------------------------------------------ stopping
 
 
 @dataclass(frozen=True)
@@ -186,53 +242,206 @@ class BoostingRun:
         return self.model.prefix(self.stop.best_round) if self.stop else self.model
 
 
-def _spread(column: np.ndarray, bins: int) -> np.ndarray:
-    """At most ``bins`` values of a column: all of them if they fit, else those that share its rows evenly.
+# ------------------------------------------------------------------ rounds
 
-    A value with more rows than its share takes one place and leaves the others
-    to the rest, so a column of mostly zeros keeps its other values apart.
-    """
-    values, counts = np.unique(column, return_counts=True)
-    if len(values) <= bins:
-        return values
-    alone = np.zeros(len(values), dtype=bool)
-    while (more := ~alone & (counts * (bins - alone.sum()) > counts[~alone].sum())).any():
-        alone |= more
-    rest = np.repeat(values[~alone], counts[~alone])
-    at = np.linspace(0, 1, bins - alone.sum())
-    return np.union1d(values[alone], np.quantile(rest, at, method="nearest"))
 
+@dataclass(frozen=True)
+class Plan:
+    """What every round needs to know: settings, sizes and the units of residuals and squared errors."""
+
+    settings: BoostingSettings
+    features: int
+    frames: int
+    rounds: int
+    stop_on: int | None
+    unit: float
+    square_unit: float
+
+    def residual(self, y: np.ndarray, f: np.ndarray) -> np.ndarray:
+        return np.rint((y - f) * self.unit)
+
+    def squares(self, frame: np.ndarray, y: np.ndarray, f: np.ndarray) -> np.ndarray:
+        """Summed squared error of each frame, in whole units."""
+        error = np.rint((y - f) ** 2 * self.square_unit).astype(np.int64)
+        return np.array([error[frame == k].sum() for k in range(self.frames)])
+
+
+class RowsInTask:
+    """All rows of a fit in the memory of one task."""
+
+    def __init__(self, plan: Plan, frame: np.ndarray, bins: np.ndarray, y: np.ndarray, f: np.ndarray):
+        self.plan, self.frame, self.bins, self.y, self.f = plan, frame, bins, y, f
+        self.train = frame == 0
+        self.train_bins = bins[self.train]
+
+    def find_splits(self, tree: Tree, nodes: np.ndarray, features: np.ndarray) -> Splits:
+        settings = self.plan.settings
+        residual = self.plan.residual(self.y[self.train], self.f[self.train])
+        found = []
+        for group in node_groups(nodes):
+            slot = slots_of(tree, group, self.train_bins)
+            sums, counts = histograms(self.train_bins, residual, slot, len(group), features, settings.max_bins)
+            found.append(best_splits(sums, counts, features, settings.min_rows_per_leaf))
+        return Splits(*[np.concatenate([getattr(part, name) for part in found]) for name in SPLIT_FIELDS])
+
+    def add(self, tree: Tree) -> np.ndarray:
+        """Add the tree to all predictions and return every frame's summed squared error."""
+        self.f = self.f + self.plan.settings.learning_rate * tree.value[tree.leaves(self.bins)]
+        return self.plan.squares(self.frame, self.y, self.f)
+
+
+class RowsOnCluster:
+    """Rows dealt over the cluster, for fits that no single task can hold."""
+
+    def __init__(self, plan: Plan, rows: DataFrame):
+        self.plan, self.rows, self.pending, self.folder = plan, rows, [], None
+
+    def _job(self, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Run ``work`` on every batch, its predictions brought up to date."""
+        plan, pending = self.plan, list(self.pending)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not len(batch):
+                    continue
+                frame, bins, y, f = _arrays(batch, plan.features)
+                for tree in pending:
+                    f = f + plan.settings.learning_rate * tree.value[tree.leaves(bins)]
+                yield from work(plan, frame, bins, y, f)
+
+        return self.rows.mapInArrow(run, schema)
+
+    def find_splits(self, tree: Tree, nodes: np.ndarray, features: np.ndarray) -> Splits:
+        n_bins, min_rows = self.plan.settings.max_bins, self.plan.settings.min_rows_per_leaf
+
+        def count(plan, frame, bins, y, f):
+            bins, residual = bins[frame == 0], plan.residual(y, f)[frame == 0]
+            for group in node_groups(nodes):
+                sums, counts = histograms(bins, residual, slots_of(tree, group, bins), len(group), features, n_bins)
+                node, feature, at = np.nonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(group[node]),
+                        pa.array(feature * n_bins + at),
+                        pa.array(sums[node, feature, at].astype(np.int64)),
+                        pa.array(counts[node, feature, at]),
+                    ],
+                    ["node", "at", "total", "rows"],
+                )
+
+        def choose(table: pa.Table) -> pa.Table:
+            sums, counts = np.zeros((1, len(features), n_bins)), np.zeros((1, len(features), n_bins), dtype=np.int64)
+            at = table["at"].to_numpy()
+            sums.reshape(-1)[at], counts.reshape(-1)[at] = table["total"].to_numpy(), table["rows"].to_numpy()
+            best = best_splits(sums, counts, features, min_rows)
+            return pa.table({"node": table["node"][:1], **{name: getattr(best, name) for name in SPLIT_FIELDS}})
+
+        best = (
+            self._job(count, "node long, at long, total long, rows long")
+            .groupBy("node", "at")
+            .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+            .groupBy("node")
+            .applyInArrow(
+                choose,
+                "node long, feature long, bin long, gain double, total double, rows long, left_total double, left_rows long",
+            )
+            .orderBy("node")
+            .toArrow()
+        )
+        return Splits(*[best[name].to_numpy() for name in SPLIT_FIELDS])
 
-def split_candidates(train: DataFrame, key: str, features: str, settings: BoostingSettings) -> list[list[float]]:
-    """At most ``max_bins`` values per feature between which trees may split.
+    def add(self, tree: Tree) -> np.ndarray:
+        self.pending.append(tree)
+        if len(self.pending) == self.plan.settings.store_every:
+            self._store()
 
-    They are taken from a bounded sample, the ``sample_rows`` rows whose keys
-    have the smallest hashes, so they depend neither on partitioning nor on
-    the order of rows.
-    """
-    place = F.xxhash64(F.lit(settings.seed), F.col(key))
-    sample = train.orderBy(place, key).limit(settings.sample_rows).select(vector_to_array(features).alias("x"))
-    values = np.array([r["x"] for r in sample.collect()])
-    return [_spread(column, settings.max_bins).tolist() for column in values.T]
+        def square(plan, frame, bins, y, f):
+            yield pa.RecordBatch.from_arrays([pa.array([plan.squares(frame, y, f).tolist()], pa.list_(pa.int64()))], ["s"])
 
+        sums = self._job(square, "s array<long>").agg(*[F.sum(F.col("s")[k]).alias(f"s{k}") for k in range(self.plan.frames)])
+        return np.array(sums.first())
 
-def snapped(features: str, candidates: list[list[float]]) -> Column:
-    """Each value replaced by the nearest candidate of its feature, the lower one in the middle.
+    def _store(self) -> None:
+        """Write the rows with their latest predictions, so that no later round repeats the trees so far."""
 
-    Trees split half way between candidates, so a tree treats a value and its
-    candidate alike: it can be fitted to snapped rows and applied to any.
-    """
+        def keep(plan, frame, bins, y, f):
+            yield _batch(frame, bins, y, f)
+
+        spark, done = self.rows.sparkSession, self.folder
+        self.folder = new_run_dir(spark, "boosting_rows")
+        self._job(keep, ROW_SCHEMA).write.parquet(self.folder)
+        self.rows, self.pending = spark.read.schema(ROW_SCHEMA).parquet(self.folder), []
+        if done:
+            remove_run_dir(spark, done)
+
+    def close(self) -> None:
+        if self.folder:
+            remove_run_dir(self.rows.sparkSession, self.folder)
+
+
+ROW_SCHEMA = "frame int, bins binary, y double, f double"
 
-    @F.arrow_udf("array<double>")
-    def snap(rows: pa.Array) -> pa.Array:
-        values = rows.flatten().to_numpy().reshape(len(rows), -1).copy()
-        for i, own in enumerate(candidates):
-            own = np.array(own)
-            values[:, i] = own[np.searchsorted((own[1:] + own[:-1]) / 2, values[:, i])]
-        offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(candidates))
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
 
-    return array_to_vector(snap(vector_to_array(features)))
+def _arrays(batch: pa.RecordBatch | pa.Table, features: int) -> tuple[np.ndarray, ...]:
+    bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), features)
+    return batch["frame"].to_numpy(), bins, batch["y"].to_numpy(), batch["f"].to_numpy()
+
+
+def _batch(frame: np.ndarray, bins: np.ndarray, y: np.ndarray, f: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(frame, pa.int32()), pa.array([row.tobytes() for row in bins], pa.binary()), pa.array(y), pa.array(f)]
+    return pa.RecordBatch.from_arrays(columns, ["frame", "bins", "y", "f"])
+
+
+def _rmse(squares: np.ndarray, counts: np.ndarray, plan: Plan) -> np.ndarray:
+    return np.sqrt(squares / plan.square_unit / np.maximum(counts, 1))
+
+
+def boost_rounds(rows: RowsInTask | RowsOnCluster, plan: Plan) -> Iterator[tuple[Tree, np.ndarray]]:
+    """Yield each round's tree and the frames' summed squared errors, up to the stopping round."""
+    settings = plan.settings
+    best, best_round = math.inf, 0
+    for m in range(plan.rounds):
+        chosen = np.random.default_rng((settings.seed, m)).permutation(plan.features)
+        features = np.sort(chosen[: math.ceil(settings.feature_fraction * plan.features)])
+        tree = grow(
+            lambda tree, nodes: rows.find_splits(tree, nodes, features),
+            settings.max_depth,
+            settings.min_rows_per_leaf,
+            plan.unit,
+        )
+        squares = rows.add(tree)
+        yield tree, squares
+        if plan.stop_on is not None:
+            if squares[plan.stop_on] < best:
+                best, best_round = squares[plan.stop_on], m
+            if m - best_round >= settings.patience:
+                return
+
+
+def _boost_in_task(rows: DataFrame, plan: Plan) -> Iterator[tuple[Tree, np.ndarray]]:
+    """All rounds in one task; only the trees come back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        frame, bins, y, f = (np.concatenate(part) for part in zip(*[_arrays(b, plan.features) for b in batches]))
+        for m, (tree, squares) in enumerate(boost_rounds(RowsInTask(plan, frame, bins, y, f), plan)):
+            nodes = {name: [getattr(tree, name).tolist()] for name in TREE_FIELDS}
+            yield pa.RecordBatch.from_pydict({"round": [m], **nodes, "errors": [squares.tolist()]}, schema=_TREE_ARROW)
+
+    table = rows.coalesce(1).mapInArrow(run, TREE_SCHEMA).toArrow().sort_by("round")
+    return zip(_trees(table), [np.array(e) for e in table["errors"].to_pylist()])
+
+
+_TREE_ARROW = pa.schema(
+    [
+        ("round", pa.int32()),
+        *[(name, pa.list_(pa.int32())) for name in ("feature", "bin", "left")],
+        *[(name, pa.list_(pa.float64())) for name in ("value", "gain")],
+        *[(name, pa.list_(pa.int64())) for name in ("rows", "errors")],
+    ]
+)
 
 
 def boost(
@@ -245,61 +454,74 @@ def boost(
     eval_frames: dict[str, DataFrame] | None = None,
     key: str = "role_id",
 ) -> BoostingRun:
-    """Boost from the training mean, one MLlib tree per round.
+    """Boost ``train`` from the mean of its labels.
 
     With ``valid`` the loop stops ``patience`` rounds after the best
     validation round (or at ``max_rounds``); without it, it fits ``rounds``
     (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
-    too, so per-round errors on held-out folds need no extra fits.  Per-round
-    errors are only computed when a validation or evaluation frame is given.
-    Rows are dealt and sorted by ``key``, so the result does not depend on how
-    the input is partitioned.
+    too, so per-round errors on held-out folds need no extra fits.  ``features``
+    is an ``array<double>`` without nulls, and no label is null.  The result
+    does not depend on how the input is partitioned.
     """
-    checkpoint_root(train.sparkSession)
-    total = rounds or settings.max_rounds
-    stats = train.agg(F.avg(F.col(label).cast("double")), F.count(F.lit(1))).first()
-    init = float(stats[0] or 0.0)
-    # Tree fits cost a few jobs per level whatever the size, so small frames
-    # run on few partitions; large ones keep about rows_per_partition rows each.
-    parts = max(1, math.ceil(stats[1] / settings.rows_per_partition))
-    frames = {"train": train.withColumn(features, snapped(features, split_candidates(train, key, features, settings)))}
-    if valid is not None:
-        frames["valid"] = valid
-    frames.update(eval_frames or {})
-    track = len(frames) > 1
-    base = {
-        k: v.select(key, features, F.col(label).cast("double").alias("_y"), F.lit(init).alias("_f"))
-        .repartition(parts, key)
-        .sortWithinPartitions(key)
-        .drop(key)
-        .cache()
-        for k, v in frames.items()
+    spark = train.sparkSession
+    ship_package(spark)
+    frames = {"train": train, **({"valid": valid} if valid is not None else {}), **(eval_frames or {})}
+    labels = [
+        df.select(F.lit(k).alias("frame"), F.col(label).cast("double").alias("y")) for k, df in enumerate(frames.values())
+    ]
+    stats = {
+        r["frame"]: r
+        for r in _stacked(labels)
+        .groupBy("frame")
+        .agg(F.count("y").alias("n"), F.avg(F.col("y").cast("decimal(30,12)")).alias("mean"), F.max(F.abs("y")).alias("most"))
+        .collect()
     }
-    cur = dict(base)
-    model = BoostedTrees(init, settings.learning_rate)
-    curves: dict[str, list[float]] = {k: [] for k in cur}
-    stop = None
-    for m in range(total):
-        tree = _tree_learner(settings, m, "_r", features).fit(cur["train"].withColumn("_r", F.col("_y") - F.col("_f")))
-        model.trees.append(tree)
-        # The latest trees are applied on the fly; every few rounds their sum is written with the rows.
-        cur = {k: _add_tree(df, tree, settings.learning_rate, features) for k, df in cur.items()}
-        if (m + 1) % settings.checkpoint_every == 0:
-            cur = {k: df.checkpoint(eager=True).cache() for k, df in cur.items()}
-            for df in base.values():
-                df.unpersist()
-            base = dict(cur)
-        if track:
-            for k, error in _rmse_all(cur).items():
-                curves[k].append(error)
-        if valid is not None:
-            stop = early_stop(curves["valid"], settings.patience)
-            if m + 1 - stop.best_round >= settings.patience:
-                break
-    for df in base.values():
-        df.unpersist()
-    extra = {k: v for k, v in curves.items() if k not in ("train", "valid")}
-    return BoostingRun(model, curves["train"], curves.get("valid", []), stop, extra)
+    counts = np.array([stats[k]["n"] if k in stats else 0 for k in range(len(frames))])
+    if not counts[0]:
+        raise ValueError("there are no rows to train on")
+    init = float(stats[0]["mean"])
+    # No prediction leaves this range by more than its own width, so no sum overflows.
+    reach = 4 * max(1.0, *[r["most"] for r in stats.values()])
+    edges = bin_edges(split_candidates(train, key, features, settings))
+    plan = Plan(
+        settings,
+        len(edges),
+        len(frames),
+        rounds or settings.max_rounds,
+        1 if valid is not None else None,
+        unit=2.0 ** math.floor(52 - math.log2(reach * counts.sum())),
+        square_unit=2.0 ** math.floor(62 - math.log2(reach**2 * counts.sum())),
+    )
+    rows = _stacked(
+        [
+            df.select(
+                F.lit(k).alias("frame"),
+                bins_column(features, edges).alias("bins"),
+                F.col(label).cast("double").alias("y"),
+                F.lit(init).alias("f"),
+            )
+            for k, df in enumerate(frames.values())
+        ]
+    )
+    if counts.sum() <= settings.rows_per_task:
+        fitted = list(_boost_in_task(rows, plan))
+    else:
+        dealt = RowsOnCluster(plan, rows)
+        dealt._store()
+        fitted = list(boost_rounds(dealt, plan))
+        dealt.close()
+    model = BoostedTrees(init, settings.learning_rate, edges, [tree for tree, _ in fitted])
+    errors = np.array([_rmse(squares, counts, plan) for _, squares in fitted])
+    curves = {name: errors[:, k].tolist() for k, name in enumerate(frames)}
+    stop = early_stop(curves["valid"], settings.patience) if valid is not None else None
+    return BoostingRun(model, curves.pop("train"), curves.pop("valid", []), stop, curves)
+
+
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def boost_with_refit(
@@ -308,23 +530,3 @@ def boost_with_refit(
     """Early-stopped boosting on ``train`` and a refit on ``valid`` with the chosen round count."""
     run = boost(train, settings, label, valid=valid, features=features)
     return run, boost(valid, settings, label, rounds=run.stop.best_round, features=features).model
-
-
-def _rmse_all(frames: dict[str, DataFrame]) -> dict[str, float]:
-    """Root mean squared error of every frame in one job."""
-    parts = [df.select(F.lit(k).alias("_k"), F.pow(F.col("_y") - F.col("_f"), 2).alias("_e")) for k, df in frames.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    row = union.agg(*[F.avg(F.when(F.col("_k") == k, F.col("_e"))).alias(k) for k in frames]).first()
-    return {k: float(row[k]) ** 0.5 if row[k] is not None else float("nan") for k in frames}
-
-
-def node_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """Internal nodes of every saved tree: feature index, gain and row count."""
-    nodes = spark.read.parquet(f"{model_path}/trees/*/data")
-    return nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        F.col("nodeData.gain").alias("gain"),
-        F.col("nodeData.rawCount").alias("rows"),
-    )

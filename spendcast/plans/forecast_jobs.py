@@ -81,7 +81,7 @@ def _rows(st: ForecastState, split: str, labelled: bool) -> DataFrame:
     rows = st.assembled.where(F.col("split") == split)
     if labelled:
         rows = rows.where(F.col("pay_log").isNotNull())
-    return boosting.as_vectors(rows)
+    return rows
 
 
 def _save(spark: SparkSession, model: BoostedTrees, path: str, sentinels: list[float], names: list[str]) -> None:

@@ -8,8 +8,10 @@ tests set that folder themselves before building the session.
 from __future__ import annotations
 
 import datetime as _dt
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -93,4 +95,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     the output of another.
     """
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{checkpoint_root(spark).rstrip('/')}/spendcast/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{checkpoint_root(spark).rstrip('/')}/spendcast/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    _RUN_DIRS.add(folder)
+    return folder
+
+
+# Folders named by this process; no other folder is ever removed.
+_RUN_DIRS: set[str] = set()
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`new_run_dir` named in this process."""
+    if folder not in _RUN_DIRS:
+        raise ValueError(f"{folder} was not made by this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _RUN_DIRS.discard(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per session."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not any(url.endswith(f"/{package.name}.zip") for url in context.listFiles):
+        target = Path(tempfile.mkdtemp(prefix="package-")) / package.name
+        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.config import ACTIVITY_LOGS
-from spendcast.models.boosting import BoostingSettings, as_vectors, boost
+from spendcast.models.boosting import BoostingSettings, boost
 from spendcast.plans import baseline_jobs as bj
 from spendcast.plans import data_jobs as dj
 from spendcast.plans import forecast_jobs as fj
@@ -79,11 +79,11 @@ def test_boosting_does_not_depend_on_partitions(spark):
         F.col("id").alias("role_id"),
         F.array(*[(F.xxhash64("id", F.lit(i)) % 1000).cast("double") for i in range(5)]).alias("features"),
     )
-    rows = as_vectors(rows.withColumn("y", F.col("features")[0] * 2 + F.abs(F.col("features")[1])))
-    settings = BoostingSettings(max_rounds=3, rows_per_partition=5000)
+    rows = rows.withColumn("y", F.col("features")[0] * 2 + F.abs(F.col("features")[1]))
     scores = []
-    for parts in (2, 7):
+    for parts, in_task in ((2, 100_000), (7, 100_000), (5, 5000)):
+        settings = BoostingSettings(max_rounds=3, rows_per_task=in_task, store_every=2)
         model = boost(rows.repartition(parts), settings, "y").model
         scores.append({r["role_id"]: r["prediction"] for r in model.predict(rows).collect()})
-    assert max(abs(scores[0][i] - scores[1][i]) for i in scores[0]) < 1e-6
+    assert scores[0] == scores[1] == scores[2]
     assert len(set(scores[0].values())) > 10

@@ -80,25 +80,26 @@ def test_early_stop_scan_on_fixed_curve():
 def test_planted_signal_is_learned(spark):
     # Made-up rows for the test: the label is a step function of feature 0.
     rows = [(i, [float(i % 10), float((i * 7) % 13)], 3.0 if i % 10 >= 5 else 0.0) for i in range(200)]
-    df = boosting.as_vectors(spark.createDataFrame(rows, "role_id long, features array<double>, label double"))
-    settings = BoostingSettings(learning_rate=0.3, max_rounds=15, feature_subset="all")
+    df = spark.createDataFrame(rows, "role_id long, features array<double>, label double")
+    settings = BoostingSettings(learning_rate=0.3, max_rounds=15, feature_fraction=1.0)
     run = boosting.boost(df, settings, "label")
     pred = run.model.predict(df).collect()
     mse = sum((r["prediction"] - r["label"]) ** 2 for r in pred) / len(pred)
     assert mse < 0.1 * 2.25
     assert run.train_rmse == sorted(run.train_rmse, reverse=True)
-    assert all(t.featureImportances[0] >= t.featureImportances[1] for t in run.model.trees)
+    assert all(t.gain[t.feature == 0].sum() >= t.gain[t.feature == 1].sum() for t in run.model.trees)
 
 
 def test_rare_values_keep_their_split_points(spark):
     # Made-up rows for the test: nine in ten pay nothing, the others each another amount.
     rows = [(i, [float(i * i) if i % 10 == 0 else 0.0, float(i % 7)]) for i in range(1, 3001)]
-    df = boosting.as_vectors(spark.createDataFrame(rows, "role_id long, features array<double>"))
+    df = spark.createDataFrame(rows, "role_id long, features array<double>")
     pay, few = boosting.split_candidates(df, "role_id", "features", BoostingSettings())
     assert few == [float(i) for i in range(7)]
     assert len(pay) == 32
-    snapped = df.select(boosting.vector_to_array(boosting.snapped("features", [pay, few]))[0].alias("pay"))
-    assert snapped.where("pay > 0").count() == 300
+    edges = boosting.bin_edges([pay, few])
+    bins = [r["bins"] for r in df.select(boosting.bins_column("features", edges).alias("bins")).collect()]
+    assert sum(b[0] > 0 for b in bins) == 300
 
 
 def test_refit_has_the_best_round_count(spark):
@@ -106,9 +107,9 @@ def test_refit_has_the_best_round_count(spark):
     train = [(i, [float(i % 10), float((i * 3) % 7)], (1.0 if i % 10 >= 5 else 0.0) + (i % 3) * 0.1) for i in range(150)]
     valid = [(i, [float(i % 10), float((i * 5) % 7)], (1.0 if i % 10 >= 4 else 0.0) + (i % 4) * 0.1) for i in range(150)]
     schema = "role_id long, features array<double>, label double"
-    tr = boosting.as_vectors(spark.createDataFrame(train, schema))
-    va = boosting.as_vectors(spark.createDataFrame(valid, schema))
-    settings = BoostingSettings(learning_rate=0.3, max_rounds=40, patience=5, feature_subset="all", min_instances_per_node=5)
+    tr = spark.createDataFrame(train, schema)
+    va = spark.createDataFrame(valid, schema)
+    settings = BoostingSettings(learning_rate=0.3, max_rounds=40, patience=5, feature_fraction=1.0, min_rows_per_leaf=5)
     run, refit = boosting.boost_with_refit(tr, va, settings, "label")
     assert refit.rounds == run.stop.best_round
     alone = boosting.boost(va, settings, "label", rounds=run.stop.best_round).model
