@@ -30,6 +30,9 @@ class Week:
 # The logged week used for forecasting: days 2 to 8 of March 2025.
 FORECAST_WEEK = Week(_dt.date(2025, 3, 2), _dt.date(2025, 3, 8))
 
+# The weeks before it, whose logs are archived.
+ARCHIVED_WEEKS = Week(_dt.date(2025, 2, 1), _dt.date(2025, 2, 28))
+
 # Price points a top-up can take; predictions snap to the nearest one.
 PRICE_TIERS = (6, 30, 68, 128, 198, 298, 648)
 

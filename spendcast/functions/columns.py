@@ -29,6 +29,13 @@ def event_day(ts: str | Column) -> Column:
     return F.to_date(_col(ts))
 
 
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds from 1970 to a zone-less timestamp, rounded down."""
+    v = _col(ts)
+    days = F.datediff(F.to_date(v), F.lit(_dt.date(1970, 1, 1))).cast("bigint")
+    return days * 86400 + F.hour(v) * 3600 + F.minute(v) * 60 + F.second(v)
+
+
 def day_of_month(ts: str | Column) -> Column:
     return F.dayofmonth(_col(ts)).cast("int")
 

@@ -460,7 +460,8 @@ def boost(
     validation round (or at ``max_rounds``); without it, it fits ``rounds``
     (default ``max_rounds``) trees.  ``eval_frames`` are scored every round
     too, so per-round errors on held-out folds need no extra fits.  ``features``
-    is an ``array<double>`` without nulls, and no label is null.  The result
+    is an ``array<double>`` without nulls, no label is null, and ``key`` tells the
+    rows of ``train`` apart.  The result
     does not depend on how the input is partitioned.
     """
     spark = train.sparkSession
@@ -525,8 +526,15 @@ def _stacked(frames: list[DataFrame]) -> DataFrame:
 
 
 def boost_with_refit(
-    train: DataFrame, valid: DataFrame, settings: BoostingSettings, label: str, features: str = "features"
+    train: DataFrame,
+    valid: DataFrame,
+    settings: BoostingSettings,
+    label: str,
+    features: str = "features",
+    key: str = "role_id",
+    refit: DataFrame | None = None,
 ) -> tuple[BoostingRun, BoostedTrees]:
-    """Early-stopped boosting on ``train`` and a refit on ``valid`` with the chosen round count."""
-    run = boost(train, settings, label, valid=valid, features=features)
-    return run, boost(valid, settings, label, rounds=run.stop.best_round, features=features).model
+    """Early-stopped boosting on ``train`` and a refit with the chosen round count, on ``valid`` unless ``refit`` is given."""
+    run = boost(train, settings, label, valid=valid, features=features, key=key)
+    last = valid if refit is None else refit
+    return run, boost(last, settings, label, rounds=run.stop.best_round, features=features, key=key).model

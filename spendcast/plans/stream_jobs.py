@@ -17,6 +17,7 @@ from spendcast.session import new_run_dir
 from spendcast.sources.tables import read_logs, read_table
 from spendcast.streaming import daily_tables as dt_
 from spendcast.streaming import incremental_panel as ip
+from spendcast.streaming.spend_alerts import run_alerts, spend_jumps
 
 CURRENCY_FEATURE_COLUMNS = [f"{c}_day_{a}" for c in dt_.CURRENCY_COLUMNS for a in ("count", "sum")]
 
@@ -76,3 +77,31 @@ def incremental_daily_panel(
 
 
 INCREMENTAL_DAILY_PANEL_SQL = DAILY_PANEL_SQL
+
+
+def stream_spend_alerts(
+    spark: SparkSession, source_dir: str, alert_dir: str, checkpoint_dir: str, file_glob: str | None = None,
+    max_files_per_trigger: int | None = None, factor: float = 3,
+) -> DataFrame:
+    """Run the alert stream over ``source_dir`` and return all alerts raised so far."""
+    stream = dt_.read_log_stream(spark, source_dir, "payment_log", file_glob, max_files_per_trigger)
+    return run_alerts(spend_jumps(stream, factor), alert_dir, checkpoint_dir)
+
+
+def spend_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players and days whose spending jumped above three times any earlier day, as the payment log was read."""
+    root = new_run_dir(spark, "spend_jump_alerts")
+    return stream_spend_alerts(spark, base_dir, f"{root}/alerts", f"{root}/checkpoint", "payment_log.parquet")
+
+
+SPEND_JUMP_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT seq, role_id, CAST(dt AS DATE) AS day, pay FROM payment_log
+           WHERE role_id IS NOT NULL AND dt IS NOT NULL AND pay IS NOT NULL),
+now AS (SELECT seq, role_id, day, SUM(pay) OVER (PARTITION BY role_id, day ORDER BY seq) AS day_total FROM p),
+earlier AS (SELECT now.seq, old.day, SUM(old.pay) AS total FROM now JOIN p AS old
+            ON old.role_id = now.role_id AND old.day < now.day AND old.seq <= now.seq GROUP BY now.seq, old.day),
+usual AS (SELECT seq, MAX(total) AS usual FROM earlier GROUP BY seq),
+raised AS (SELECT role_id, day, seq, day_total, usual, ROW_NUMBER() OVER (PARTITION BY role_id, day ORDER BY seq) AS n
+           FROM now JOIN usual USING (seq) WHERE usual > 0 AND day_total > 3 * usual)
+SELECT role_id, day, seq, day_total, usual FROM raised WHERE n = 1
+"""

@@ -83,3 +83,6 @@ SCHEMAS: dict[str, StructType] = {
         ("dt", _TS),
     ),
 }
+
+# Each log's rows of the weeks before are archived in a table of the same layout.
+SCHEMAS |= {name.replace("_log", "_archive"): schema for name, schema in SCHEMAS.items() if name.endswith("_log")}

@@ -56,6 +56,11 @@ def read_logs(spark: SparkSession, base_dir: str, names=ACTIVITY_LOGS) -> dict[s
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
+def read_archives(spark: SparkSession, base_dir: str, names=ACTIVITY_LOGS) -> dict[str, DataFrame]:
+    """The archived rows of each log, under the log's own name."""
+    return {name: read_table(spark, base_dir, name.replace("_log", "_archive")) for name in names}
+
+
 def table_versions(spark: SparkSession, base_dir: str, names: Iterable[str] = tuple(SCHEMAS)) -> tuple:
     """Path, size and modification time of every file of the given tables.
 

@@ -18,6 +18,12 @@ TABLES = (
     "mission_log",
     "session_log",
     "payment_log",
+    "consume_archive",
+    "evolve_archive",
+    "dungeon_archive",
+    "mission_archive",
+    "session_archive",
+    "payment_archive",
 )
 
 
