@@ -33,6 +33,7 @@ from spendcast.models.trees import (
     Splits,
     Tree,
     best_splits,
+    feature_cells,
     grow,
     histograms,
     node_groups,
@@ -251,6 +252,7 @@ class Plan:
 
     settings: BoostingSettings
     features: int
+    varied: np.ndarray
     frames: int
     rounds: int
     stop_on: int | None
@@ -267,21 +269,50 @@ class Plan:
 
 
 class RowsInTask:
-    """All rows of a fit in the memory of one task."""
+    """All rows of a fit in the memory of one task.
+
+    Of two sibling nodes, only the smaller one is counted; the other is its
+    parent less its sibling, exactly, since all sums are of whole numbers.
+    """
 
     def __init__(self, plan: Plan, frame: np.ndarray, bins: np.ndarray, y: np.ndarray, f: np.ndarray):
         self.plan, self.frame, self.bins, self.y, self.f = plan, frame, bins, y, f
         self.train = frame == 0
         self.train_bins = bins[self.train]
 
+    def _start(self, features: np.ndarray) -> None:
+        self.residual = self.plan.residual(self.y[self.train], self.f[self.train])
+        self.cells = feature_cells(self.train_bins, features, self.plan.settings.max_bins)
+        self.leaves = np.zeros(len(self.residual), dtype=np.int64)
+        self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _count(self, tree: Tree, nodes: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        slot = slots_of(tree, nodes, self.leaves)
+        return dict(zip(nodes.tolist(), zip(*histograms(self.cells, self.residual, slot, len(nodes), self.plan.settings.max_bins))))
+
+    def _level(self, tree: Tree, nodes: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Histograms of the nodes, from those of their parents where these are known."""
+        parents = [p for p in self.known if tree.feature[p] >= 0]
+        left = tree.left[parents]
+        small = left + (tree.rows[left + 1] < tree.rows[left])
+        if not len(parents) or not np.isin(nodes, np.r_[left, left + 1]).all():
+            return self._count(tree, nodes)
+        found = self._count(tree, small)
+        for parent, own, other in zip(parents, small.tolist(), (2 * left + 1 - small).tolist()):
+            found[other] = tuple(whole - part for whole, part in zip(self.known[parent], found[own]))
+        return found
+
     def find_splits(self, tree: Tree, nodes: np.ndarray, features: np.ndarray) -> Splits:
-        settings = self.plan.settings
-        residual = self.plan.residual(self.y[self.train], self.f[self.train])
-        found = []
-        for group in node_groups(nodes):
-            slot = slots_of(tree, group, self.train_bins)
-            sums, counts = histograms(self.train_bins, residual, slot, len(group), features, settings.max_bins)
-            found.append(best_splits(sums, counts, features, settings.min_rows_per_leaf))
+        if nodes[0] == 0:
+            self._start(features)
+        self.leaves = tree.leaves(self.train_bins, self.leaves)
+        found, groups = [], node_groups(nodes)
+        for group in groups:
+            counted = self._level(tree, group) if len(groups) == 1 else self._count(tree, group)
+            sums, counts = (np.stack(part) for part in zip(*[counted[node] for node in group.tolist()]))
+            found.append(best_splits(sums, counts, features, self.plan.settings.min_rows_per_leaf))
+        # Levels too wide to be held at once are counted in full.
+        self.known = counted if len(groups) == 1 else {}
         return Splits(*[np.concatenate([getattr(part, name) for part in found]) for name in SPLIT_FIELDS])
 
     def add(self, tree: Tree) -> np.ndarray:
@@ -316,8 +347,9 @@ class RowsOnCluster:
 
         def count(plan, frame, bins, y, f):
             bins, residual = bins[frame == 0], plan.residual(y, f)[frame == 0]
+            cells, leaves = feature_cells(bins, features, n_bins), tree.leaves(bins)
             for group in node_groups(nodes):
-                sums, counts = histograms(bins, residual, slots_of(tree, group, bins), len(group), features, n_bins)
+                sums, counts = histograms(cells, residual, slots_of(tree, group, leaves), len(group), n_bins)
                 node, feature, at = np.nonzero(counts)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -403,6 +435,8 @@ def boost_rounds(rows: RowsInTask | RowsOnCluster, plan: Plan) -> Iterator[tuple
     for m in range(plan.rounds):
         chosen = np.random.default_rng((settings.seed, m)).permutation(plan.features)
         features = np.sort(chosen[: math.ceil(settings.feature_fraction * plan.features)])
+        # Features with a single bin cannot split anything.
+        features = features[plan.varied[features]] if plan.varied[features].any() else features[:1]
         tree = grow(
             lambda tree, nodes: rows.find_splits(tree, nodes, features),
             settings.max_depth,
@@ -487,6 +521,7 @@ def boost(
     plan = Plan(
         settings,
         len(edges),
+        np.array([len(own) > 0 for own in edges]),
         len(frames),
         rounds or settings.max_rounds,
         1 if valid is not None else None,

@@ -39,10 +39,10 @@ class Tree:
     gain: np.ndarray
     rows: np.ndarray
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row of ``bins`` ends in."""
-        node = np.zeros(len(bins), dtype=np.int64)
-        open_rows = np.arange(len(bins)) if self.feature[0] >= 0 else np.zeros(0, dtype=np.int64)
+    def leaves(self, bins: np.ndarray, reached: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row of ``bins`` ends in, going on from the nodes ``reached`` so far."""
+        node = np.zeros(len(bins), dtype=np.int64) if reached is None else reached.copy()
+        open_rows = np.flatnonzero(self.feature[node] >= 0)
         while len(open_rows):
             at = node[open_rows]
             at = self.left[at] + (bins[open_rows, self.feature[at]] > self.bin[at])
@@ -70,19 +70,23 @@ class Splits:
 SPLIT_FIELDS = [f.name for f in fields(Splits)]
 
 
+def feature_cells(bins: np.ndarray, features: np.ndarray, n_bins: int) -> np.ndarray:
+    """Place of each row's bins in a histogram of the given features."""
+    return bins[:, features] + np.arange(len(features), dtype=np.int32) * n_bins
+
+
 def histograms(
-    bins: np.ndarray, residual: np.ndarray, slot: np.ndarray, slots: int, features: np.ndarray, n_bins: int
+    cells: np.ndarray, residual: np.ndarray, slot: np.ndarray, slots: int, n_bins: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum and count of the residuals per slot, feature and bin; rows with a negative slot are left out."""
-    width = len(features)
+    width = cells.shape[1]
     size = slots * width * n_bins
     sums, counts = np.zeros(size), np.zeros(size, dtype=np.int64)
     inside = np.flatnonzero(slot >= 0)
     step = max(1, ENTRIES_AT_ONCE // width)
     for start in range(0, len(inside), step):
         rows = inside[start : start + step]
-        at = (slot[rows, None] * width + np.arange(width)) * n_bins + bins[rows[:, None], features]
-        at = at.ravel()
+        at = (cells[rows] + (slot[rows] * (width * n_bins))[:, None]).ravel()
         counts += np.bincount(at, minlength=size)
         sums += np.bincount(at, weights=np.repeat(residual[rows], width), minlength=size)
     shape = (slots, width, n_bins)
@@ -140,11 +144,11 @@ def grow(find_splits: Callable[[Tree, np.ndarray], Splits], max_depth: int, min_
     return tree
 
 
-def slots_of(tree: Tree, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+def slots_of(tree: Tree, nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Position in ``nodes`` of each row's present leaf, -1 if the leaf is not among them."""
     place = np.full(len(tree.feature), -1)
     place[nodes] = np.arange(len(nodes))
-    return place[tree.leaves(bins)]
+    return place[leaves]
 
 
 def node_groups(nodes: np.ndarray) -> list[np.ndarray]:
