@@ -7,12 +7,15 @@ to (bigram, q + 1), so one seen once has a level too.  A lookup probes the
 levels one after the other until one is missing, so frequent bigrams cost a
 few probes more than others.
 
-Learning and scoring never hold the vocabulary or the filter in one place.
 Texts become blocks of word numbers with a list of the block's distinct words.
 Each block's distinct bigrams are dealt into hash ranges; the task of a range
-counts its words and bigrams, builds its part of the filter, and answers the
-blocks' questions about them from it.  More text makes more ranges, not larger
-ones, so the filter has room for every bigram at any size.
+counts its words and bigrams, tells the blocks about their words and builds its
+part of the filter.  More text makes more parts, not larger ones, so the filter
+has room for every bigram at any size.
+
+The parts are broadcast in groups of bounded size, one group after the other, and
+every block probes the group for its own bigrams.  A corpus whose filter fits in
+one group needs one pass.
 """
 
 from __future__ import annotations
@@ -20,9 +23,11 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +35,10 @@ from spendcast.llm.language_id import in_fold
 from spendcast.llm.tables import corpus_table, stored
 from spendcast.llm.words import hashed_words, mix
 
-BLOCK_TOKENS = 1 << 21
-TOKENS_PER_RANGE = 1 << 21
+BLOCK_TOKENS = 1 << 19
+TOKENS_PER_RANGE = 1 << 20
+# Bytes of the filter that are broadcast at once.
+FILTER_BYTES = 1 << 26
 BITS_PER_ENTRY = 20
 PROBES = 6
 # Bigrams are looked up in slices of this many, so that the working arrays stay small.
@@ -94,8 +101,9 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
-def _numbers(value: bytes, kind) -> np.ndarray:
-    return np.frombuffer(value, kind)
+def _numbers(value: bytes | pa.BinaryScalar, kind) -> np.ndarray:
+    """Numbers kept as bytes; those of an Arrow value are not copied."""
+    return np.frombuffer(value.as_buffer() if isinstance(value, pa.BinaryScalar) else value, kind)
 
 
 def _previous(tokens: np.ndarray, end: int) -> np.ndarray:
@@ -134,7 +142,9 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
 
     def deal(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                # One block at a time, so that only its arrays are in memory.
+                row = {name: batch[name][i] for name in batch.schema.names}
                 words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
                 learn = np.repeat(_numbers(row["held_out"], np.uint8) == 0, _numbers(row["sizes"], np.int64))
                 pairs = _pairs(words, tokens)
@@ -156,7 +166,7 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                     columns[3].append(counts[span].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([row["block"]] * len(spans), pa.string()),
+                        pa.array([row["block"].as_py()] * len(spans), pa.string()),
                         pa.array(part[cuts[:-1]].astype(np.int32)),
                         *(pa.array(c, pa.binary()) for c in columns),
                     ],
@@ -170,49 +180,53 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
     )
 
 
-def _bits(context: np.ndarray, following: np.ndarray, level: int, size: int) -> np.ndarray:
+def _bits(context: np.ndarray, following: np.ndarray, level: int, size: int | np.ndarray) -> np.ndarray:
     """Bit numbers of ``(bigram, level)`` in a filter part of ``size`` bits, one row per probe."""
     one = mix(context + following * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level))
     two = mix(one) | np.uint64(1)
-    return (one + np.arange(PROBES, dtype=np.uint64)[:, None] * two) % np.uint64(size)
+    return (one + np.arange(PROBES, dtype=np.uint64)[:, None] * two) % np.asarray(size, dtype=np.uint64)
 
 
 def _filter(context: np.ndarray, following: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
-    """The bits of a filter part that holds each bigram with levels 1 to its own."""
-    size = max(8, int(levels.sum()) * bits_per_entry)
+    """A filter part that holds each bigram with levels 1 to its own, eight bits to a byte."""
+    size = 8 * max(1, math.ceil(int(levels.sum()) * bits_per_entry / 8))
     bits = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         at = np.flatnonzero(levels >= level)
         for low in range(0, len(at), SLICE):
             some = at[low : low + SLICE]
             bits[_bits(context[some], following[some], level, size)] = True
-    return bits
+    return np.packbits(bits, bitorder="little")
 
 
-def _looked_up(bits: np.ndarray, context: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The highest level of each bigram in a filter part, 0 for bigrams that it lacks."""
+def _looked_up(parts: list[np.ndarray], part: np.ndarray, context: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The highest level of each bigram in its filter part, 0 for bigrams that it lacks."""
+    joined = np.concatenate(parts)
+    sizes = np.array([8 * len(own) for own in parts], dtype=np.uint64)
+    starts = np.cumsum(sizes) - sizes
     found = np.zeros(len(context), dtype=np.uint8)
     for low in range(0, len(context), SLICE):
         left, level = np.arange(low, min(low + SLICE, len(context))), 0
         while len(left):
             level += 1
-            left = left[bits[_bits(context[left], following[left], level, len(bits))].all(axis=0)]
+            at = _bits(context[left], following[left], level, sizes[part[left]]) + starts[part[left]]
+            left = left[((joined[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
             found[left] = level
     return found
 
 
 LEARNED = (
-    "block string, range int, seen binary, mass binary, levels binary, "
+    "block string, range int, seen binary, mass binary, filter binary, "
     "hot_words array<long>, hot_seen array<long>, hot_mass array<double>, n_tokens long, n_words long"
 )
 
 
 def _learned(hot: np.ndarray):
-    """Count the words and bigrams of a range, build its part of the filter and answer the blocks from it.
+    """Count the words and bigrams of a range and build its part of the filter.
 
-    Each block gets the training counts and backoff masses of its words and the
-    levels of its bigrams, in the order in which it sent them.  One more row,
-    without a block, has the range's totals and its share of the hot words.
+    Each block gets the training counts and backoff masses of its words, in the
+    order in which it sent them.  One more row, without a block, has the filter
+    part, the range's totals and its share of the hot words.
     """
 
     def learn(table: pa.Table) -> pa.Table:
@@ -225,7 +239,6 @@ def _learned(hot: np.ndarray):
             )
         )
         word_cuts = np.cumsum([len(c) // 8 for c in sent])[:-1]
-        pair_cuts = np.cumsum([len(c.as_py()) // 4 for c in table["next"]])[:-1]
         words, which = np.unique(contexts, return_inverse=True)
         pairs, asked = np.unique(np.repeat(which, runs).astype(np.uint64) << np.uint64(32) | following, return_inverse=True)
         total = np.bincount(asked, weights=counts).astype(np.int64)
@@ -235,7 +248,6 @@ def _learned(hot: np.ndarray):
         levels = 1 + np.floor(np.log2(total[kept])).astype(np.int64)
         mass = np.bincount(context[kept], weights=2.0 ** (levels - 1) - DISCOUNT, minlength=len(words))
         bits = _filter(words[context[kept]], following[kept], levels, BITS_PER_ENTRY)
-        levels = _looked_up(bits, words[context], following)[asked]
         split = np.isin(words, hot)
         own = [w[~split[w]] for w in np.split(which, word_cuts)]
         none = [None] * len(own)
@@ -244,7 +256,7 @@ def _learned(hot: np.ndarray):
             [*table["range"].to_pylist(), table["range"][0].as_py()],
             [*(seen[w].tobytes() for w in own), None],
             [*(mass[w].tobytes() for w in own), None],
-            [*(part.tobytes() for part in np.split(levels, pair_cuts)), None],
+            [*none, bits.tobytes()],
             [*none, words[split].view(np.int64).tolist()],
             [*none, seen[split].tolist()],
             [*none, mass[split].tolist()],
@@ -259,6 +271,46 @@ def _learned(hot: np.ndarray):
     return learn
 
 
+def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray, group: range) -> DataFrame:
+    """Broadcast the filter parts of some ranges and look up every block's bigrams in them.
+
+    Returns ``block, range, levels`` with the first range of the group, and the levels of
+    the block's distinct bigrams that belong to the group, in their order.
+    """
+    held = learned.where(F.col("block").isNull() & F.col("range").between(group.start, group.stop - 1))
+    parts = {r["range"]: np.frombuffer(r["filter"], np.uint8) for r in held.select("range", "filter").collect()}
+    nothing = np.zeros(1, dtype=np.uint8)
+    shared = blocks.sparkSession.sparkContext.broadcast([parts.get(r, nothing) for r in group])
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words, tokens = _numbers(batch["words"][i], np.uint64), _numbers(batch["tokens"][i], np.uint32)
+                context, word = (words[w] for w in _split(np.unique(_pairs(words, tokens))))
+                part = _range_of(_home(context, word, hot), ranges).astype(np.int64) - group.start
+                own = np.flatnonzero((part >= 0) & (part < len(group)))
+                levels = _looked_up(shared.value, part[own], context[own], word[own] >> np.uint64(32))
+                columns = [pa.array([batch["block"][i].as_py()]), pa.array([group.start], pa.int32()), pa.array([levels.tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "range", "levels"])
+                pa.default_memory_pool().release_unused()
+
+    found = stored(blocks.select("block", "words", "tokens").mapInArrow(probe, "block string, range int, levels binary"), "bigram-levels")
+    shared.unpersist()
+    return found
+
+
+def _filter_groups(sizes: dict[int, int], ranges: int) -> list[range]:
+    """Consecutive ranges whose filter parts have at most ``FILTER_BYTES`` together, or a single range."""
+    groups, start, held = [], 0, 0
+    for r in range(ranges):
+        size = sizes.get(r, 1)
+        if r > start and held + size > FILTER_BYTES:
+            groups.append(range(start, r))
+            start, held = r, 0
+        held += size
+    return [*groups, range(start, ranges)]
+
+
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -278,7 +330,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     often = blocks.select(F.explode("hot").alias("word")).groupBy("word").count().where(F.col("count") * 2 >= size["blocks"])
     hot = np.sort(np.array([r["word"] for r in often.collect()], dtype=np.int64).view(np.uint64))
     learned = stored(_bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(hot), LEARNED), "scoring-model")
-    parts = learned.where("block IS NULL").select("hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words").collect()
+    parts = (
+        learned.where("block IS NULL")
+        .select("range", F.octet_length("filter").alias("size"), "hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words")
+        .collect()
+    )
+    groups = _filter_groups({p["range"]: p["size"] for p in parts}, ranges)
+    levels_found = reduce(DataFrame.unionByName, [_probed(blocks, learned, ranges, hot, group) for group in groups])
     hot_seen, hot_mass = np.zeros(len(hot), dtype=np.int64), np.zeros(len(hot))
     for p in parts:
         at = np.searchsorted(hot, np.array(p["hot_words"], dtype=np.int64).view(np.uint64))
@@ -288,9 +346,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n_words = sum(p["n_words"] for p in parts) + int((hot_seen > 0).sum())
 
     def score(blocks_: pa.Table, answers: pa.Table) -> pa.Table:
-        row = {c: blocks_[c][0].as_py() for c in ("doc_ids", "held_out", "sizes", "words", "tokens")}
+        row = {c: blocks_[c][0] for c in ("doc_ids", "held_out", "sizes", "words", "tokens")}
         words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
         answers = answers.sort_by("range")
+        probed, answers = answers.filter(pc.is_valid(answers["levels"])), answers.filter(pc.is_valid(answers["seen"]))
         seen, mass = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
         # Every word stands before another or an end, so the ranges' answers cover all words but the hot ones.
         own = ~np.isin(words, hot)
@@ -305,8 +364,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         pairs = _pairs(words, tokens)
         distinct = np.unique(pairs)
         context, word = _split(distinct)
+        part = _range_of(_home(words[context], words[word], hot), ranges)
         levels = np.empty(len(context), dtype=np.uint8)
-        levels[_dealt(words[context], words[word], ranges, hot)[0]] = _numbers(b"".join(answers["levels"].to_pylist()), np.uint8)
+        for group, found in zip(groups, probed["levels"]):
+            levels[(part >= group.start) & (part < group.stop)] = _numbers(found, np.uint8)
         share = np.where(levels > 0, 2.0**levels / 2 - DISCOUNT, 0) / np.maximum(seen[context], 1)
         likelihood = np.log10(np.minimum(share * (seen[context] > 0) + rest[context] * frequency[word], 1))
         scores = np.empty(len(tokens))
@@ -315,7 +376,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         begin = np.cumsum(lengths) - lengths
         return pa.table(
             {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "doc_id": row["doc_ids"].values,
                 "held_out": pa.array(_numbers(row["held_out"], np.uint8) > 0),
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((seen[tokens] > 0).astype(np.int64), begin),
@@ -325,7 +386,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         )
 
     texts = blocks.select("block", "doc_ids", "held_out", "sizes", "words", "tokens")
-    answers = learned.where("block IS NOT NULL").select("block", "range", "seen", "mass", "levels")
+    answers = learned.where("block IS NOT NULL").select("block", "range", "seen", "mass")
+    answers = answers.unionByName(levels_found, allowMissingColumns=True)
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORED)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"

@@ -49,6 +49,8 @@ def test_scores_equal_those_of_the_exact_model(spark, monkeypatch, tokens_per_ra
     monkeypatch.setattr(ngram_scoring, "TOKENS_PER_RANGE", tokens_per_range)
     monkeypatch.setattr(ngram_scoring, "BLOCK_TOKENS", block_tokens)
     monkeypatch.setattr(ngram_scoring, "BITS_PER_ENTRY", 60)
+    # Small ranges also come in several broadcast groups.
+    monkeypatch.setattr(ngram_scoring, "FILTER_BYTES", tokens_per_range * 20)
     rng = np.random.default_rng(8)
     words = [f"W{int(i)}" for i in rng.zipf(1.5, 4000) % 300]
     rows = [(i, " ".join(words[i * 20 : i * 20 + 20]), i % 10 == 3) for i in range(200)]
