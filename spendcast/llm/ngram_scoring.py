@@ -38,11 +38,11 @@ from spendcast.llm.words import hashed_words, mix
 BLOCK_TOKENS = 1 << 19
 TOKENS_PER_RANGE = 1 << 20
 # Bytes of the filter that are broadcast at once.
-FILTER_BYTES = 1 << 26
+FILTER_BYTES = 1 << 25
 BITS_PER_ENTRY = 20
 PROBES = 6
 # Bigrams are looked up in slices of this many, so that the working arrays stay small.
-SLICE = 1 << 18
+SLICE = 1 << 15
 DISCOUNT = 0.75
 SMOOTHING = 0.1
 # A word that follows or ends more than this share of a block's tokens is split by what comes after it.
@@ -199,10 +199,13 @@ def _filter(context: np.ndarray, following: np.ndarray, levels: np.ndarray, bits
     return np.packbits(bits, bitorder="little")
 
 
-def _looked_up(parts: list[np.ndarray], part: np.ndarray, context: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The highest level of each bigram in its filter part, 0 for bigrams that it lacks."""
-    joined = np.concatenate(parts)
-    sizes = np.array([8 * len(own) for own in parts], dtype=np.uint64)
+def _looked_up(
+    joined: np.ndarray, sizes: np.ndarray, part: np.ndarray, context: np.ndarray, following: np.ndarray
+) -> np.ndarray:
+    """The highest level of each bigram in its filter part, 0 for bigrams that it lacks.
+
+    ``joined`` has the bytes of all parts, one after the other, and ``sizes`` their bits.
+    """
     starts = np.cumsum(sizes) - sizes
     found = np.zeros(len(context), dtype=np.uint8)
     for low in range(0, len(context), SLICE):
@@ -278,9 +281,13 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
     the block's distinct bigrams that belong to the group, in their order.
     """
     held = learned.where(F.col("block").isNull() & F.col("range").between(group.start, group.stop - 1))
-    parts = {r["range"]: np.frombuffer(r["filter"], np.uint8) for r in held.select("range", "filter").collect()}
-    nothing = np.zeros(1, dtype=np.uint8)
-    shared = blocks.sparkSession.sparkContext.broadcast([parts.get(r, nothing) for r in group])
+    held = held.select("range", "filter").toArrow()
+    parts = {r.as_py(): _numbers(own, np.uint8) for r, own in zip(held["range"], held["filter"])}
+    # A range without any bigram has eight empty bits.
+    in_order = [parts.get(r, np.zeros(1, dtype=np.uint8)) for r in group]
+    sizes = np.array([8 * len(own) for own in in_order], dtype=np.uint64)
+    shared = blocks.sparkSession.sparkContext.broadcast(np.concatenate(in_order))
+    del held, parts, in_order
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,7 +296,7 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
                 context, word = (words[w] for w in _split(np.unique(_pairs(words, tokens))))
                 part = _range_of(_home(context, word, hot), ranges).astype(np.int64) - group.start
                 own = np.flatnonzero((part >= 0) & (part < len(group)))
-                levels = _looked_up(shared.value, part[own], context[own], word[own] >> np.uint64(32))
+                levels = _looked_up(shared.value, sizes, part[own], context[own], word[own] >> np.uint64(32))
                 columns = [pa.array([batch["block"][i].as_py()]), pa.array([group.start], pa.int32()), pa.array([levels.tobytes()])]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "range", "levels"])
                 pa.default_memory_pool().release_unused()
