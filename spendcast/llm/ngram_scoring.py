@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -35,11 +36,11 @@ from spendcast.llm.language_id import in_fold
 from spendcast.llm.tables import corpus_table, stored
 from spendcast.llm.words import hashed_words, mix
 
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 18
 TOKENS_PER_RANGE = 1 << 20
 # Bytes of the filter that are broadcast at once.
 FILTER_BYTES = 1 << 25
-BITS_PER_ENTRY = 20
+BITS_PER_ENTRY = 12
 PROBES = 6
 # Bigrams are looked up in slices of this many, so that the working arrays stay small.
 SLICE = 1 << 15
@@ -53,6 +54,18 @@ END = np.uint64(0x5851F42D4C957F2D)
 BLOCK = "block string, doc_ids array<long>, held_out binary, sizes binary, words binary, tokens binary, hot array<long>, n_tokens long"
 
 
+@contextmanager
+def _one_row_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python one by one: a block has megabytes, and a usual batch would hold thousands of them."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _merged(parts: list[tuple]) -> tuple:
     """One block from slices of ``(doc_ids, held_out, sizes, hashes)``."""
     ids, held, sizes, hashes = zip(*parts)
@@ -126,6 +139,12 @@ def _pairs(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return pairs
 
 
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; for these, sorting is faster than ``np.unique``."""
+    pairs = np.sort(pairs)
+    return pairs[np.r_[True, pairs[1:] != pairs[:-1]]]
+
+
 def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
 
@@ -149,7 +168,7 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                 learn = np.repeat(_numbers(row["held_out"], np.uint8) == 0, _numbers(row["sizes"], np.int64))
                 pairs = _pairs(words, tokens)
                 learned, times = np.unique(pairs[learn], return_counts=True)
-                pairs = np.unique(pairs)
+                pairs = _distinct(pairs)
                 counts = np.zeros(len(pairs), dtype=np.uint32)
                 counts[np.searchsorted(pairs, learned)] = times
                 context, word = (words[w] for w in _split(pairs))
@@ -293,7 +312,7 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
         for batch in batches:
             for i in range(len(batch)):
                 words, tokens = _numbers(batch["words"][i], np.uint64), _numbers(batch["tokens"][i], np.uint32)
-                context, word = (words[w] for w in _split(np.unique(_pairs(words, tokens))))
+                context, word = (words[w] for w in _split(_distinct(_pairs(words, tokens))))
                 part = _range_of(_home(context, word, hot), ranges).astype(np.int64) - group.start
                 own = np.flatnonzero((part >= 0) & (part < len(group)))
                 levels = _looked_up(shared.value, sizes, part[own], context[own], word[own] >> np.uint64(32))
@@ -301,7 +320,9 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
                 yield pa.RecordBatch.from_arrays(columns, ["block", "range", "levels"])
                 pa.default_memory_pool().release_unused()
 
-    found = stored(blocks.select("block", "words", "tokens").mapInArrow(probe, "block string, range int, levels binary"), "bigram-levels")
+    with _one_row_batches(blocks.sparkSession):
+        levels = blocks.select("block", "words", "tokens").mapInArrow(probe, "block string, range int, levels binary")
+        found = stored(levels, "bigram-levels")
     shared.unpersist()
     return found
 
@@ -336,7 +357,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # Words hot in half of all blocks: there can be no more than 2 / HOT_SHARE of them.
     often = blocks.select(F.explode("hot").alias("word")).groupBy("word").count().where(F.col("count") * 2 >= size["blocks"])
     hot = np.sort(np.array([r["word"] for r in often.collect()], dtype=np.int64).view(np.uint64))
-    learned = stored(_bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(hot), LEARNED), "scoring-model")
+    with _one_row_batches(docs.sparkSession):
+        learned = stored(_bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(hot), LEARNED), "scoring-model")
     parts = (
         learned.where("block IS NULL")
         .select("range", F.octet_length("filter").alias("size"), "hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words")
@@ -369,7 +391,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         rest = 1 - mass / np.maximum(seen, 1)
         lengths = _numbers(row["sizes"], np.int64)
         pairs = _pairs(words, tokens)
-        distinct = np.unique(pairs)
+        distinct = _distinct(pairs)
         context, word = _split(distinct)
         part = _range_of(_home(words[context], words[word], hot), ranges)
         levels = np.empty(len(context), dtype=np.uint8)
