@@ -77,7 +77,7 @@ def _merged(parts: list[tuple]) -> tuple:
         np.concatenate(held).astype(np.uint8).tobytes(),
         np.concatenate(sizes).astype(np.int64).tobytes(),
         words.tobytes(),
-        tokens.astype(np.uint32).tobytes(),
+        _to_planes(tokens),
         hot.tolist(),
         int(counts.sum()),
     )
@@ -119,6 +119,15 @@ def _numbers(value: bytes | pa.BinaryScalar, kind) -> np.ndarray:
     return np.frombuffer(value.as_buffer() if isinstance(value, pa.BinaryScalar) else value, kind)
 
 
+def _to_planes(tokens: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones, and so on: the high bytes of small numbers then compress to nothing."""
+    return tokens.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(value: pa.BinaryScalar) -> np.ndarray:
+    return _numbers(value, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _previous(tokens: np.ndarray, end: int) -> np.ndarray:
     """The token before each token; the end of the text before stands in front of the first."""
     before = np.empty_like(tokens)
@@ -164,7 +173,7 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
             for i in range(len(batch)):
                 # One block at a time, so that only its arrays are in memory.
                 row = {name: batch[name][i] for name in batch.schema.names}
-                words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
+                words, tokens = _numbers(row["words"], np.uint64), _from_planes(row["tokens"])
                 learn = np.repeat(_numbers(row["held_out"], np.uint8) == 0, _numbers(row["sizes"], np.int64))
                 pairs = _pairs(words, tokens)
                 learned, times = np.unique(pairs[learn], return_counts=True)
@@ -311,7 +320,7 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                words, tokens = _numbers(batch["words"][i], np.uint64), _numbers(batch["tokens"][i], np.uint32)
+                words, tokens = _numbers(batch["words"][i], np.uint64), _from_planes(batch["tokens"][i])
                 context, word = (words[w] for w in _split(_distinct(_pairs(words, tokens))))
                 part = _range_of(_home(context, word, hot), ranges).astype(np.int64) - group.start
                 own = np.flatnonzero((part >= 0) & (part < len(group)))
@@ -376,7 +385,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(blocks_: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: blocks_[c][0] for c in ("doc_ids", "held_out", "sizes", "words", "tokens")}
-        words, tokens = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
+        words, tokens = _numbers(row["words"], np.uint64), _from_planes(row["tokens"])
         answers = answers.sort_by("range")
         probed, answers = answers.filter(pc.is_valid(answers["levels"])), answers.filter(pc.is_valid(answers["seen"]))
         seen, mass = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
