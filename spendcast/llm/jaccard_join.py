@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from spendcast.llm.components import connected_components
 from spendcast.llm.tables import Scratch, corpus_table, stored
 from spendcast.llm.words import hashed_words, mix, text_slices
+from spendcast.operators.ordering import with_position
 
 # Shingle hashes that one task of the uniqueness count holds, on average.
 HASHES_PER_RANGE = 1 << 21
@@ -449,10 +450,24 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """``docs`` with one document of each near-duplicate group, that with the smallest id.
 
     Rows without ``doc_id`` stay.  Of rows that repeat both id and text, one
-    stays.  The texts are not moved for the documents that have no copies.
+    stays; rows that repeat an id with another text are judged by their own
+    text.  The texts are not moved for the documents that have no copies.
     """
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return _without_copies(docs, width, percent)
+    # Number the distinct pairs of id and text in the order of the ids, and work on these numbers.
+    pair = ["doc_id", F.xxhash64("text").alias("text_hash")]
+    numbers = with_position(docs.where("doc_id IS NOT NULL").select(*pair).distinct(), ["doc_id", "text_hash"], "number")
+    rows = docs.select(*pair, "text", F.struct("*").alias("row")).join(numbers, ["doc_id", "text_hash"])
+    rows = stored(rows.select(F.col("number").alias("doc_id"), "text", "row").dropDuplicates(["doc_id"]), "numbered-documents")
+    return _without_copies(rows, width, percent).select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def _without_copies(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows that have no near copy with a smaller id; no id repeats."""
     groups = near_duplicates(docs, width, percent)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
     # A bitmap of fixed size passes all but a few of the other documents without a join.
     bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(copies, "doc_id"))
 
@@ -461,15 +476,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         return _passes(bitmap.value, places)
 
     checked = docs.where(may_be_copy(_place("doc_id"))).join(copies, "doc_id", "left_anti").select(docs.columns)
-    kept = docs.where(~may_be_copy(_place("doc_id"))).union(checked)
-    repeated = stored(
-        groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-        "repeated-ids",
-    )
-    if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return kept.select(docs.columns)
+    return docs.where(~may_be_copy(_place("doc_id"))).union(checked)
 
 
 def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -144,8 +144,9 @@ def _quotas(counted: DataFrame, tokens: dict, mixture: Mixture, budget: int, see
         .agg(F.max("doc_order").alias("last_doc"))
     )
     found = {r["cut_of"]: (r["last_block"], r["last_doc"]) for r in ends.collect()}
+    wordless = [(s, 1, None, None) for s in tokens if s not in shares]
     return counted.sparkSession.createDataFrame(
-        [(s, full, *found.get(s, (None, None))) for s, (full, _) in shares.items()],
+        [(s, full, *found.get(s, (None, None))) for s, (full, _) in shares.items()] + wordless,
         "of string, full_epochs long, last_block long, last_doc long",
     )
 
@@ -157,7 +158,8 @@ def realise(docs: DataFrame, counted: DataFrame, mixture: Mixture, budget: int,
     rows.  Returns all columns of ``docs`` once for every epoch that reads the
     row, and ``epoch, block_order, doc_order``: sorting a source by these three
     gives its reading order.  A source gets its weight of the budget to within
-    one document.  The documents themselves are not shuffled.
+    one document; one without any token is read once.  The documents themselves
+    are not shuffled.
     """
     quotas = F.broadcast(_quotas(counted, source_tokens(counted), mixture, budget, seed))  # one row per source
     block, doc = _block_order(seed, F.col("full_epochs")), _doc_order(seed, F.col("full_epochs"))
@@ -183,7 +185,7 @@ def mix_documents(docs: DataFrame, max_repeats: float = 4.0, budget: int | None
 
     * Documents with a null source form a source of their own.
     * Null and empty texts have no tokens; they come along with every epoch
-      that reaches their place.  A source without any token is left out.
+      that reaches their place.  A source without any token is read once.
     * Rows that repeat a ``doc_id``, or have none, share one place in the
       order and are read together.
     * An empty table gives an empty result.

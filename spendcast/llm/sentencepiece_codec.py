@@ -18,13 +18,14 @@ equal to that of the reference implementation of the model.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.llm.tables import corpus_table
 from spendcast.llm.words import flat_ranges, hash_spans, mix, text_buffers, text_slices
@@ -357,10 +358,10 @@ class Decoder:
         return pc.if_else(ids.is_null(), None, pc.if_else(pc.starts_with(text, " "), rest, text))
 
 
-def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ()) -> DataFrame:
     """Piece ids of every row of ``docs(doc_id, text)``, and whether decoding gives the text back.
 
-    Returns ``doc_id, n_tokens, token_ids, restored``.  A null text has null
+    Returns ``doc_id, n_tokens, token_ids, restored`` and the columns named in ``keep``.  A null text has null
     ids, an empty text none.  ``restored`` is false only for texts that hold
     the space mark itself, which the model cannot tell from a space.
     """
@@ -378,15 +379,16 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
                         pc.list_value_length(ids),
                         ids.cast(pa.list_(pa.int32())),
                         same,
+                        *(batch[name].slice(first, last - first) for name in keep),
                     ],
-                    ["doc_id", "n_tokens", "token_ids", "restored"],
+                    ["doc_id", "n_tokens", "token_ids", "restored", *keep],
                 )
             # Workers live on after the task; what Arrow keeps in reserve would add up.
             pa.default_memory_pool().release_unused()
 
-    return docs.selectExpr("doc_id", "cast(text AS string) AS text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean"
-    )
+    kept = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean"
+    return docs.select("doc_id", F.col("text").cast("string"), *keep).mapInArrow(encode, schema + kept)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

@@ -61,5 +61,7 @@ def test_odd_rows(spark):
     rows = [(1, "a", None), (1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "b", ""), (3, None, "q")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = Counter((r["doc_id"], r["source"]) for r in mix_documents(docs, max_repeats=1).collect())
-    assert got == {(1, "a"): 3, (None, "a"): 1, (3, None): 1}
+    assert got == {(1, "a"): 3, (None, "a"): 1, (3, None): 1, (2, "b"): 1}
+    wordless = docs.where("doc_id = 2")
+    assert [r["epoch"] for r in mix_documents(wordless).collect()] == [0]
     assert mix_documents(docs.limit(0)).count() == 0
