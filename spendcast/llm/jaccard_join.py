@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.tables import Scratch, corpus_table, stored
+from spendcast.llm.tables import Scratch, corpus_table, release_memory, stored
 from spendcast.llm.words import hashed_words, mix, text_slices
 from spendcast.operators.ordering import with_position
 
@@ -79,6 +79,8 @@ def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, last in text_slices(np.r_[0, np.cumsum(lengths, dtype=np.int64)], PART_BYTES):
             yield batch.slice(first, last - first)
+        del batch
+        release_memory()
 
 
 def _set_id(shingles: np.ndarray) -> int:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import corpus_table
+from spendcast.llm.tables import corpus_table, release_memory
 from spendcast.llm.words import flat_ranges, hash_spans, mix, text_buffers, text_slices
 
 SPACE_MARK = "▁"
@@ -367,6 +367,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, keep: Sequence[str] = (
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder, decoder = Encoder(model), Decoder(model)
         for batch in batches:
             for first, last in text_slices(text_buffers(batch["text"])[1], SLICE_BYTES):
@@ -383,8 +384,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, keep: Sequence[str] = (
                     ],
                     ["doc_id", "n_tokens", "token_ids", "restored", *keep],
                 )
-            # Workers live on after the task; what Arrow keeps in reserve would add up.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     kept = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean"

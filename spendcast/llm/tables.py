@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
+import ctypes
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import spendcast
-from spendcast.session import new_run_dir
+from spendcast.session import new_run_dir, ship_package
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per session."""
-    context = spark.sparkContext
-    package = Path(spendcast.__file__).parent
-    if not any(url.endswith(f"/{package.name}.zip") for url in context.listFiles):
-        target = Path(tempfile.mkdtemp(prefix="package-")) / package.name
-        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+def release_memory() -> None:
+    """Return memory that is free within this process to the system.
+
+    Python workers live on after their task, so what they keep in reserve adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
