@@ -40,7 +40,7 @@ BLOCK_TOKENS = 1 << 18
 TOKENS_PER_RANGE = 1 << 20
 # Bytes of the filter that are broadcast at once.
 FILTER_BYTES = 1 << 25
-BITS_PER_ENTRY = 12
+BITS_PER_ENTRY = 20
 PROBES = 6
 # Bigrams are looked up in slices of this many, so that the working arrays stay small.
 SLICE = 1 << 15
