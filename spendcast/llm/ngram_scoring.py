@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.language_id import in_fold
-from spendcast.llm.tables import corpus_table, stored
+from spendcast.llm.tables import corpus_table, release_memory, stored
 from spendcast.llm.words import hashed_words, mix
 
 BLOCK_TOKENS = 1 << 18
@@ -103,7 +103,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 if size >= BLOCK_TOKENS:
                     yield flush()
                     parts, size = [], 0
-                    pa.default_memory_pool().release_unused()
+                    release_memory()
         if parts:
             yield flush()
 
@@ -200,8 +200,7 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                     ],
                     ["block", "range", "contexts", "runs", "next", "counts"],
                 )
-                # Workers live on after the task; what Arrow keeps in reserve would add up.
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     return blocks.select("block", "words", "tokens", "held_out", "sizes").mapInArrow(
         deal, "block string, range int, contexts binary, runs binary, next binary, counts binary"
@@ -327,7 +326,7 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
                 levels = _looked_up(shared.value, sizes, part[own], context[own], word[own] >> np.uint64(32))
                 columns = [pa.array([batch["block"][i].as_py()]), pa.array([group.start], pa.int32()), pa.array([levels.tobytes()])]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "range", "levels"])
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     with _one_row_batches(blocks.sparkSession):
         levels = blocks.select("block", "words", "tokens").mapInArrow(probe, "block string, range int, levels binary")
