@@ -37,7 +37,7 @@ from spendcast.llm.tables import corpus_table, release_memory, stored
 from spendcast.llm.words import hashed_words, mix
 
 BLOCK_TOKENS = 1 << 18
-TOKENS_PER_RANGE = 1 << 20
+TOKENS_PER_RANGE = 1 << 19
 # Bytes of the filter that are broadcast at once.
 FILTER_BYTES = 1 << 25
 BITS_PER_ENTRY = 20
@@ -46,8 +46,10 @@ PROBES = 6
 SLICE = 1 << 15
 DISCOUNT = 0.75
 SMOOTHING = 0.1
-# A word that follows or ends more than this share of a block's tokens is split by what comes after it.
-HOT_SHARE = 1 / 64
+# Words with more than this share of a block's tokens are hot in it.  The bigrams that begin with
+# a word hot in an eighth of all blocks are dealt one by one, so that no range gets all of them.
+HOT_SHARE = 1 / 1024
+HOT_BLOCKS = 1 / 8
 # Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -77,7 +79,7 @@ def _merged(parts: list[tuple]) -> tuple:
         np.concatenate(held).astype(np.uint8).tobytes(),
         np.concatenate(sizes).astype(np.int64).tobytes(),
         words.tobytes(),
-        _to_planes(tokens),
+        _to_planes(tokens.astype(np.uint32)),
         hot.tolist(),
         int(counts.sum()),
     )
@@ -119,13 +121,13 @@ def _numbers(value: bytes | pa.BinaryScalar, kind) -> np.ndarray:
     return np.frombuffer(value.as_buffer() if isinstance(value, pa.BinaryScalar) else value, kind)
 
 
-def _to_planes(tokens: np.ndarray) -> bytes:
-    """All lowest bytes, then all next ones, and so on: the high bytes of small numbers then compress to nothing."""
-    return tokens.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+def _to_planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones, and so on: bytes that are zero in most values then compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _from_planes(value: pa.BinaryScalar) -> np.ndarray:
-    return _numbers(value, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+def _from_planes(value: pa.BinaryScalar, kind=np.uint32) -> np.ndarray:
+    return _numbers(value, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _previous(tokens: np.ndarray, end: int) -> np.ndarray:
@@ -135,11 +137,6 @@ def _previous(tokens: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def _home(context: np.ndarray, word: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """The hash that decides a bigram's range: that of its first word, of its second if the first is hot."""
-    return np.where(np.isin(context, hot), word, context)
-
-
 def _pairs(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The bigram that each token of a block ends, as two word numbers in one value."""
     pairs = _previous(tokens, int(np.searchsorted(words, END))).astype(np.uint64)
@@ -158,11 +155,12 @@ def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
 
 
-def _dealt(context: np.ndarray, word: np.ndarray, ranges: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts bigrams range by range, and their ranges in that order."""
-    part = _range_of(_home(context, word, hot), ranges)
-    order = np.argsort(part.astype(np.uint16) if ranges < 1 << 16 else part, kind="stable")
-    return order, part[order]
+def _ranges(words: np.ndarray, context: np.ndarray, word: np.ndarray, ranges: int, hot: np.ndarray) -> np.ndarray:
+    """The range of each bigram: that of its first word, or one of its own if that word is hot."""
+    part = _range_of(words, ranges).astype(np.int32)[context]
+    split = np.flatnonzero(np.isin(words, hot)[context])
+    part[split] = _range_of(mix(words[context[split]] + mix(words[word[split]])), ranges)
+    return part
 
 
 def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
@@ -180,8 +178,10 @@ def _bigrams(blocks: DataFrame, ranges: int, hot: np.ndarray) -> DataFrame:
                 pairs = _distinct(pairs)
                 counts = np.zeros(len(pairs), dtype=np.uint32)
                 counts[np.searchsorted(pairs, learned)] = times
-                context, word = (words[w] for w in _split(pairs))
-                order, part = _dealt(context, word, ranges, hot)
+                context, word = _split(pairs)
+                part = _ranges(words, context, word, ranges, hot)
+                order = np.argsort(part.astype(np.uint16) if ranges < 1 << 16 else part, kind="stable")
+                context, word, part = words[context], words[word], part[order]
                 cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
                 spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
                 # Within a range the pairs are still sorted by context, so each context is sent once.
@@ -284,8 +284,8 @@ def _learned(hot: np.ndarray):
         columns = [
             [*table["block"].to_pylist(), None],
             [*table["range"].to_pylist(), table["range"][0].as_py()],
-            [*(seen[w].tobytes() for w in own), None],
-            [*(mass[w].tobytes() for w in own), None],
+            [*(_to_planes(seen[w]) for w in own), None],
+            [*(_to_planes(mass[w]) for w in own), None],
             [*none, bits.tobytes()],
             [*none, words[split].view(np.int64).tolist()],
             [*none, seen[split].tolist()],
@@ -320,10 +320,10 @@ def _probed(blocks: DataFrame, learned: DataFrame, ranges: int, hot: np.ndarray,
         for batch in batches:
             for i in range(len(batch)):
                 words, tokens = _numbers(batch["words"][i], np.uint64), _from_planes(batch["tokens"][i])
-                context, word = (words[w] for w in _split(_distinct(_pairs(words, tokens))))
-                part = _range_of(_home(context, word, hot), ranges).astype(np.int64) - group.start
+                context, word = _split(_distinct(_pairs(words, tokens)))
+                part = _ranges(words, context, word, ranges, hot) - group.start
                 own = np.flatnonzero((part >= 0) & (part < len(group)))
-                levels = _looked_up(shared.value, sizes, part[own], context[own], word[own] >> np.uint64(32))
+                levels = _looked_up(shared.value, sizes, part[own], words[context[own]], words[word[own]] >> np.uint64(32))
                 columns = [pa.array([batch["block"][i].as_py()]), pa.array([group.start], pa.int32()), pa.array([levels.tobytes()])]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "range", "levels"])
                 release_memory()
@@ -362,25 +362,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = stored(word_blocks(docs), "scoring-blocks")
     size = blocks.agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("blocks")).first()
     ranges = max(1, math.ceil((size["tokens"] or 0) / TOKENS_PER_RANGE))
-    # Words hot in half of all blocks: there can be no more than 2 / HOT_SHARE of them.
-    often = blocks.select(F.explode("hot").alias("word")).groupBy("word").count().where(F.col("count") * 2 >= size["blocks"])
+    # There can be no more than 1 / (HOT_SHARE * HOT_BLOCKS) of these words.
+    often = blocks.select(F.explode("hot").alias("word")).groupBy("word").count().where(F.col("count") >= HOT_BLOCKS * size["blocks"])
     hot = np.sort(np.array([r["word"] for r in often.collect()], dtype=np.int64).view(np.uint64))
     with _one_row_batches(docs.sparkSession):
         learned = stored(_bigrams(blocks, ranges, hot).groupBy("range").applyInArrow(_learned(hot), LEARNED), "scoring-model")
-    parts = (
-        learned.where("block IS NULL")
-        .select("range", F.octet_length("filter").alias("size"), "hot_words", "hot_seen", "hot_mass", "n_tokens", "n_words")
-        .collect()
-    )
-    groups = _filter_groups({p["range"]: p["size"] for p in parts}, ranges)
+    parts = learned.where("block IS NULL")
+    groups = _filter_groups(dict(parts.select("range", F.octet_length("filter")).collect()), ranges)
     levels_found = reduce(DataFrame.unionByName, [_probed(blocks, learned, ranges, hot, group) for group in groups])
     hot_seen, hot_mass = np.zeros(len(hot), dtype=np.int64), np.zeros(len(hot))
-    for p in parts:
-        at = np.searchsorted(hot, np.array(p["hot_words"], dtype=np.int64).view(np.uint64))
-        hot_seen[at] += np.array(p["hot_seen"], dtype=np.int64)
-        hot_mass[at] += np.array(p["hot_mass"])
-    train_tokens = sum(p["n_tokens"] for p in parts)
-    n_words = sum(p["n_words"] for p in parts) + int((hot_seen > 0).sum())
+    shares = parts.select(F.inline(F.arrays_zip("hot_words", "hot_seen", "hot_mass")))
+    for word, seen, mass in shares.groupBy("hot_words").agg(F.sum("hot_seen"), F.sum("hot_mass")).collect():
+        at = np.searchsorted(hot, np.int64(word).view(np.uint64))
+        hot_seen[at], hot_mass[at] = seen, mass
+    totals = parts.agg(F.sum("n_tokens").alias("tokens"), F.sum("n_words").alias("words")).first()
+    train_tokens = totals["tokens"] or 0
+    n_words = (totals["words"] or 0) + int((hot_seen > 0).sum())
 
     def score(blocks_: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: blocks_[c][0] for c in ("doc_ids", "held_out", "sizes", "words", "tokens")}
@@ -390,8 +387,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         seen, mass = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
         # Every word stands before another or an end, so the ranges' answers cover all words but the hot ones.
         own = ~np.isin(words, hot)
-        seen[own] = _numbers(b"".join(answers["seen"].to_pylist()), np.int64)
-        mass[own] = _numbers(b"".join(answers["mass"].to_pylist()), np.float64)
+        seen[own] = np.concatenate([_from_planes(part, np.int64) for part in answers["seen"]])
+        mass[own] = np.concatenate([_from_planes(part, np.float64) for part in answers["mass"]])
         at = np.searchsorted(hot, words[~own])
         seen[~own], mass[~own] = hot_seen[at], hot_mass[at]
         frequency = (seen + SMOOTHING) / (train_tokens + SMOOTHING * (n_words + 1))
@@ -401,7 +398,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         pairs = _pairs(words, tokens)
         distinct = _distinct(pairs)
         context, word = _split(distinct)
-        part = _range_of(_home(words[context], words[word], hot), ranges)
+        part = _ranges(words, context, word, ranges, hot)
         levels = np.empty(len(context), dtype=np.uint8)
         for group, found in zip(groups, probed["levels"]):
             levels[(part >= group.start) & (part < group.stop)] = _numbers(found, np.uint8)
