@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcast.config import FORECAST_WEEK
-from spendcast.functions.columns import counted, epoch_seconds, event_day, ts_literal
-from spendcast.operators.cleaning import dedupe_roster, read_counted
+from spendcast.config import FORECAST_WEEK, PRICE_TIERS
+from spendcast.functions.columns import counted, epoch_seconds, event_day, snap_to_tier, ts_literal
+from spendcast.operators.cleaning import dedupe_roster, read_counted, week_filter
 from spendcast.operators.temporal import interval_at, latest_before
 from spendcast.sources.tables import read_table
 
@@ -55,6 +55,36 @@ FROM p LEFT JOIN state ON p.seq = state.seq AND state.n = 1 LEFT JOIN session ON
 """
 
 
+def spend_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments of the week by day, price tier and map, with the subtotals of every combination.
+
+    The map is that of the login session a payment fell in, null outside of any.
+    ``summed_over`` tells subtotals from rows with a null of their own: 4 stands for all days,
+    2 for all tiers and 1 for all maps, added up.  Payments are added up per finest group before
+    the subtotals are formed, so that the work does not multiply with the log.
+    """
+    payments = payment_context(spark, base_dir).where(week_filter(FORECAST_WEEK))
+    finest = payments.groupBy(event_day("dt").alias("day"), snap_to_tier("pay").alias("tier"), "map_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pay").alias("amount")
+    )
+    return finest.cube("day", "tier", "map_id").agg(
+        F.grouping_id("day", "tier", "map_id").alias("summed_over"),
+        F.sum("n").alias("payments"),
+        F.sum("amount").cast("decimal(22,2)").alias("paid"),
+    )
+
+
+SPEND_CUBE_SQL = f"""
+WITH context AS ({PAYMENT_CONTEXT_SQL}),
+tiered AS (
+  SELECT CAST(dt AS DATE) AS day, map_id, pay,
+    CASE WHEN pay IS NOT NULL THEN list_sort([{", ".join(f"{{'d': abs({t} - pay), 't': {t}}}" for t in PRICE_TIERS)}])[1].t END AS tier
+  FROM context WHERE dt >= TIMESTAMP '2025-03-02' AND dt < TIMESTAMP '2025-03-09')
+SELECT day, tier, map_id, GROUPING(day, tier, map_id) AS summed_over, COUNT(*) AS payments, SUM(pay) AS paid
+FROM tiered GROUP BY CUBE (day, tier, map_id)
+"""
+
+
 def first_payment_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of players who have paid by each age, while others are still being observed.
 

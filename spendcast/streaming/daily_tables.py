@@ -9,13 +9,20 @@ own partition (dynamic partition overwrite), so the sink is exactly-once, and
 the checkpoint folder holds the progress and the state.  Readers take the
 latest row per key.
 
+Every few batches, all earlier ones are folded into a snapshot with one row
+per key.  Readers start from the newest complete snapshot and skip the batches
+in it.  Snapshots are only ever added, so a stop in the middle of one leaves the
+table as it was, and folded batches can be removed by the table's own
+retention rules.
+
 State grows with the number of distinct ``seq`` values; the RocksDB state
 store keeps it on local disk of the executors owning each state partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +59,13 @@ def daily_pay_updates(stream: DataFrame) -> DataFrame:
     )
 
 
+# Batches between two snapshots of a changelog.
+COMPACT_EVERY = 20
+# Spark's readers pass over folders that begin with an underscore.
+SNAPSHOTS = "_snapshots"
+
+KEYS = ("role_id", "day")
+
 CURRENCY_COLUMNS = ["use_t1", "use_t2", "use_t3", "use_t4"]
 
 
@@ -71,10 +85,51 @@ def currency_updates(stream: DataFrame, week: Week = FORECAST_WEEK) -> DataFrame
     return rows.groupBy("role_id", "day").agg(*aggs)
 
 
-def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: append the batch's updated keys under their batch id."""
+def newest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
+    """Folder of the newest complete snapshot and the last batch folded into it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(f"{table_dir}/{SNAPSHOTS}")
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
+    for name in sorted(names, reverse=True):
+        if files.exists(hadoop.Path(root, f"{name}/_SUCCESS")):
+            return f"{table_dir}/{SNAPSHOTS}/{name}", int(name.split("-")[0])
+    return None
+
+
+def _latest_rows(
+    spark: SparkSession, schema: StructType, table_dir: str, keys: Sequence[str], until: int | None = None
+) -> DataFrame:
+    """The most recent row of every key, with its ``batch_id``; batches after ``until`` are left out."""
+    schema = StructType([*schema, StructField("batch_id", LongType())])
+    log = spark.read.schema(schema).parquet(table_dir)
+    if until is not None:
+        log = log.where(F.col("batch_id") <= until)
+    snapshot = newest_snapshot(spark, table_dir)
+    if snapshot:
+        folder, through = snapshot
+        log = log.where(F.col("batch_id") > through).unionByName(spark.read.schema(schema).parquet(folder))
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+
+
+def compact_changelog(
+    spark: SparkSession, schema: StructType, table_dir: str, through: int, keys: Sequence[str] = KEYS
+) -> None:
+    """Fold the batches up to ``through``, all of them complete, into a snapshot."""
+    folder = f"{table_dir}/{SNAPSHOTS}/{through:012d}-{uuid.uuid4().hex[:8]}"
+    _latest_rows(spark, schema, table_dir, keys, through).write.parquet(folder)
+
+
+def changelog_writer(table_dir: str, keys: Sequence[str] = KEYS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: append the batch's updated keys under their batch id.
+
+    Batches before the current one are complete and never replayed, so that is when they are folded.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact_changelog(batch.sparkSession, batch.schema, table_dir, batch_id - 1, keys)
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -95,9 +150,6 @@ def run_to_end(updates: DataFrame, table_dir: str, checkpoint_dir: str, name: st
     query.awaitTermination()
 
 
-def read_latest(updates: DataFrame, table_dir: str, keys=("role_id", "day")) -> DataFrame:
+def read_latest(updates: DataFrame, table_dir: str, keys: Sequence[str] = KEYS) -> DataFrame:
     """Current table: the most recent row of every key in the changelog of ``updates``."""
-    schema = StructType([*updates.schema, StructField("batch_id", LongType())])
-    log = updates.sparkSession.read.schema(schema).parquet(table_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    return _latest_rows(updates.sparkSession, updates.schema, table_dir, keys).drop("batch_id")

@@ -1,5 +1,6 @@
 """Streaming and incremental tables: exact results, restarts without double counting."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.plans import data_jobs as dj
 from spendcast.plans import stream_jobs as sj
 from spendcast.sources.schemas import SCHEMAS
+from spendcast.streaming import daily_tables
 from spendcast.streaming import incremental_panel as ip
 from spendcast.sources.tables import read_logs, read_table
 from tests.helpers import assert_same_rows
@@ -32,6 +34,29 @@ def test_daily_spend_stream_restarts_exactly(spark, odd_dir):
     assert_same_rows(out, odd_dir, sj.STREAMING_DAILY_SPEND_SQL)
 
 
+def test_compaction_keeps_the_table_and_shortens_reads(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(daily_tables, "COMPACT_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="stream-")
+    src, table, cp = f"{work}/src", f"{work}/table", f"{work}/cp"
+    bounds = spark.read.parquet(f"{odd_dir}/payment_log.parquet").agg(F.min("seq"), F.max("seq")).first()
+    _stage(spark, odd_dir, "payment_log", src, *bounds, 6)
+    out = sj.stream_daily_spend(spark, src, table, cp, max_files_per_trigger=1)
+    assert_same_rows(out, odd_dir, sj.STREAMING_DAILY_SPEND_SQL)
+    folder, through = daily_tables.newest_snapshot(spark, table)
+    assert through >= 3
+    # Only the snapshot and the batches after it are read.
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan and f"> {through})" in plan
+    keys = spark.read.parquet(folder).groupBy("role_id", "day").count()
+    assert keys.where("count > 1").count() == 0
+    # A made-up snapshot that was stopped halfway: it has no success mark, so readers pass over it.
+    spark.read.parquet(folder).limit(1).write.parquet(f"{table}/_snapshots/{through + 1:012d}-stopped")
+    os.remove(f"{table}/_snapshots/{through + 1:012d}-stopped/_SUCCESS")
+    assert daily_tables.newest_snapshot(spark, table) == (folder, through)
+    again = sj.stream_daily_spend(spark, src, table, cp)
+    assert_same_rows(again, odd_dir, sj.STREAMING_DAILY_SPEND_SQL)
+
+
 def test_currency_stream_matches_batch(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     out = sj.stream_currency_features(
