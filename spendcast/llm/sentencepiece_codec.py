@@ -251,17 +251,23 @@ class Encoder:
         at, piece = np.r_[at, lost], np.r_[piece, np.full(len(lost), _UNKNOWN)]
         sizes = 1 + (text[lost] >= 0xC0) + (text[lost] >= 0xE0).astype(int) + (text[lost] >= 0xF0)
         to = at + np.r_[self.lengths[piece[: len(piece) - len(lost)]], sizes]
-        # Edges by their place in the word: all words move forward together.
         word_of = np.repeat(np.arange(len(starts), dtype=np.int32), ends - starts + 1)
-        place = at - starts[word_of[at]]
+        # No merge can reach across a place that no edge crosses, so what lies between two such places is a
+        # part of its own.  Words without spaces for pages, or in scripts without any, fall into many parts.
+        crossing = np.cumsum(np.bincount(at + 1, minlength=len(text)) - np.bincount(to, minlength=len(text)))
+        free = np.flatnonzero(crossing == 0)
+        inside = text[free[:-1]] != _SEPARATOR
+        first, last = free[:-1][inside], free[1:][inside]
+        begin = np.zeros(len(text) + 1, dtype=bool)
+        begin[first] = True
+        # Edges by their place in the part: all parts move forward together.
+        place = at - first[np.cumsum(begin)[at] - 1]
         # Stable sorting of 16-bit numbers takes linear time.
         order = np.argsort(place.astype(np.uint16) if place.max() < 1 << 16 else place, kind="stable")
         at, to, piece = at[order], to[order], piece[order]
         steps = np.r_[0, np.cumsum(np.bincount(place))]
         reached = np.full(len(text) + 1, _NONE)
         came_from = np.zeros(len(text) + 1, dtype=np.int64)
-        begin = np.zeros(len(text) + 1, dtype=bool)
-        begin[starts] = True
         for low, high in zip(steps[:-1], steps[1:]):
             a, t, p = at[low:high], to[low:high], piece[low:high]
             before = np.where(begin[a], _START, reached[a])
@@ -269,9 +275,9 @@ class Encoder:
             good = open_[self.stable(before[open_], p[open_])]
             reached[t[good]] = p[good]
             came_from[t[good]] = a[good]
-        # Walk back from every word's end and mark where its pieces end.
+        # Walk back from every part's end and mark where its pieces end.
         marked = np.zeros(len(text) + 1, dtype=bool)
-        here, origin = ends, starts
+        here, origin = last, first
         while len(here):
             marked[here] = True
             here = came_from[here]

@@ -37,6 +37,14 @@ def test_ids_equal_those_of_the_library(model, reference):
     assert ids[:-1] == reference.encode(texts)
 
 
+def test_long_words_equal_those_of_the_library(model, reference):
+    rng = random.Random(5)
+    words = ["over", "the", "Fluss", "données", "数据", "ключ", "x9", "=", "ing", "qz"]
+    texts = ["".join(rng.choices(words, k=40_000)), "".join(rng.choices("ACGT", k=60_000)), "ab" * 3000]
+    got = Encoder(model).encode(pa.array(texts)).to_pylist()
+    assert got == [reference.encode(t) for t in texts]
+
+
 def test_decoding_gives_the_text_back(model, reference):
     texts = [t for t in ODD if "▁" not in t] + random_texts(reference, 50)
     ids = Encoder(model).encode(pa.array(texts))
