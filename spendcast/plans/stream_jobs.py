@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.config import FORECAST_WEEK
 from spendcast.plans.data_jobs import CURRENCY_FEATURES_SQL, DAILY_PANEL_SQL
 from spendcast.session import new_run_dir
-from spendcast.sources.tables import read_logs, read_table
+from spendcast.sources.tables import read_logs, read_table, table_files
 from spendcast.streaming import daily_tables as dt_
 from spendcast.streaming import incremental_panel as ip
 from spendcast.streaming.spend_alerts import run_alerts, spend_jumps
@@ -47,7 +47,7 @@ def stream_currency_features(
 def streaming_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-player daily pay totals maintained from the payment log read as a stream."""
     root = new_run_dir(spark, "streaming_daily_spend")
-    return stream_daily_spend(spark, base_dir, f"{root}/table", f"{root}/checkpoint", "payment_log.parquet")
+    return stream_daily_spend(spark, table_files(base_dir, "payment_log"), f"{root}/table", f"{root}/checkpoint")
 
 
 STREAMING_DAILY_SPEND_SQL = """
@@ -91,7 +91,7 @@ def stream_spend_alerts(
 def spend_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players and days whose spending jumped above three times any earlier day, as the payment log was read."""
     root = new_run_dir(spark, "spend_jump_alerts")
-    return stream_spend_alerts(spark, base_dir, f"{root}/alerts", f"{root}/checkpoint", "payment_log.parquet")
+    return stream_spend_alerts(spark, table_files(base_dir, "payment_log"), f"{root}/alerts", f"{root}/checkpoint")
 
 
 SPEND_JUMP_ALERTS_SQL = """

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendcast.functions.columns import counted, event_day
+from spendcast.session import ship_package
 
 ALERTS = "role_id long, day date, seq long, day_total decimal(22,2), usual decimal(22,2)"
 # Amounts are kept in cents.
@@ -43,6 +44,8 @@ def jumps(rows: list[tuple], totals: dict, reported: set, factor: float) -> Iter
 def spend_jumps(stream: DataFrame, factor: float = 3) -> DataFrame:
     """Alerts of a payment stream: the first row of a player and day that lifts its total above ``factor`` times any earlier day."""
 
+    ship_package(stream.sparkSession)
+
     def watch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         days, sums, done = state.get if state.exists else ([], [], [])
         totals, reported = dict(zip(days, sums)), set(done)

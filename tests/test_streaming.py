@@ -69,6 +69,14 @@ def test_registered_streams(spark, sf001):
     assert_same_rows(sj.streaming_daily_spend(spark, sf001), sf001, sj.STREAMING_DAILY_SPEND_SQL)
 
 
+def test_registered_streams_read_folders_of_files(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="folders-")
+    for name in ("payment_log", "consume_log"):
+        spark.read.schema(SCHEMAS[name]).parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    assert_same_rows(sj.streaming_daily_spend(spark, base), odd_dir, sj.STREAMING_DAILY_SPEND_SQL)
+    assert sj.spend_jump_alerts(spark, base).count() == sj.spend_jump_alerts(spark, odd_dir).count() > 0
+
+
 def test_incremental_panel_takes_late_rows(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="panel-")
     roster, logs, week = read_table(spark, odd_dir, "role_roster"), read_logs(spark, odd_dir), dj.WEEK
