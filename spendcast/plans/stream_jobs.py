@@ -60,7 +60,7 @@ GROUP BY role_id, CAST(dt AS DATE)
 def streaming_currency_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily currency features maintained from the consume log read as a stream."""
     root = new_run_dir(spark, "streaming_currency_features")
-    return stream_currency_features(spark, base_dir, f"{root}/table", f"{root}/checkpoint", "consume_log.parquet")
+    return stream_currency_features(spark, table_files(base_dir, "consume_log"), f"{root}/table", f"{root}/checkpoint")
 
 
 STREAMING_CURRENCY_FEATURES_SQL = CURRENCY_FEATURES_SQL

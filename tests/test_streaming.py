@@ -74,6 +74,7 @@ def test_registered_streams_read_folders_of_files(spark, odd_dir):
     for name in ("payment_log", "consume_log"):
         spark.read.schema(SCHEMAS[name]).parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
     assert_same_rows(sj.streaming_daily_spend(spark, base), odd_dir, sj.STREAMING_DAILY_SPEND_SQL)
+    assert_same_rows(sj.streaming_currency_features(spark, base), odd_dir, sj.STREAMING_CURRENCY_FEATURES_SQL)
     assert sj.spend_jump_alerts(spark, base).count() == sj.spend_jump_alerts(spark, odd_dir).count() > 0
 
 
