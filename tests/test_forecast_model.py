@@ -116,3 +116,24 @@ def test_refit_has_the_best_round_count(spark):
     a = [r["prediction"] for r in refit.predict(va).collect()]
     b = [r["prediction"] for r in alone.predict(va).collect()]
     assert a == b
+
+
+def test_a_level_of_a_dealt_tree_is_one_stage(spark):
+    # Made-up rows for the test, too many for one task under these settings.
+    rows = spark.range(4000).select(
+        F.col("id").alias("role_id"),
+        F.array(*[(F.xxhash64("id", F.lit(i)) % 1000).cast("double") for i in range(3)]).alias("features"),
+    )
+    rows = rows.withColumn("label", F.col("features")[0])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages(rounds):
+        context.setJobGroup(f"dealt-{rounds}", "")
+        try:
+            boosting.boost(rows, BoostingSettings(max_rounds=rounds, rows_per_task=1000), "label")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"dealt-{rounds}"))
+
+    # Two more rounds: five levels and the errors of each.
+    assert stages(3) - stages(1) == 2 * (5 + 1)
