@@ -1,6 +1,7 @@
 """Laws of the forecast model chain at sf0.01 and on a planted signal."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,28 @@ def test_refit_has_the_best_round_count(spark):
     assert a == b
 
 
+def test_dealt_rows_stay_in_memory_and_leave_nothing_behind(spark, monkeypatch):
+    # Made-up rows for the test, too many for one task under these settings.
+    rows = spark.range(4000).select(
+        F.col("id").alias("role_id"),
+        F.array(*[(F.xxhash64("id", F.lit(i)) % 1000).cast("double") for i in range(3)]).alias("features"),
+    )
+    rows = rows.withColumn("label", F.col("features")[0] + F.col("features")[1])
+    removed, kept = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    remove = boosting.remove_checkpoint
+    monkeypatch.setattr(boosting, "remove_checkpoint", lambda part: (removed.append(part.getCheckpointFile()), remove(part)))
+    few = BoostingSettings(max_rounds=7, rows_per_task=1000, store_every=3)
+    valid = rows.where("role_id % 3 = 0")
+    dealt = boosting.boost(rows, few, "label", valid=valid)
+    alone = boosting.boost(rows, BoostingSettings(max_rounds=7), "label", valid=valid)
+    assert (dealt.train_rmse, dealt.valid_rmse) == (alone.train_rmse, alone.valid_rmse)
+    assert [t.value.tolist() for t in dealt.model.trees] == [t.value.tolist() for t in alone.model.trees]
+    # The rows of both frames are kept at the start and after rounds 3 and 6, and nothing stays behind.
+    assert len(removed) == 2 * 3 and all(removed)
+    assert not any(os.path.exists(folder.removeprefix("file:")) for folder in removed)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_a_level_of_a_dealt_tree_is_one_stage(spark):
     # Made-up rows for the test, too many for one task under these settings.
     rows = spark.range(4000).select(
