@@ -29,6 +29,8 @@ def test_assembled_rows_and_sentinels(spark, sf001, assembled):
         if mins[c] is not None:
             assert st.sentinels[i] < mins[c]
     assert {r["split"] for r in rows} == {"train", "valid", "test"}
+    # The windows are stored once, not again as vectors.
+    assert not os.path.exists(f"{st.root}/assembled")
     assert all(r["pay_log"] is None for r in rows if r["split"] == "test")
     assert train
 
