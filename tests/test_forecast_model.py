@@ -136,9 +136,12 @@ def test_dealt_rows_stay_in_memory_and_leave_nothing_behind(spark, monkeypatch):
     dealt = boosting.boost(rows, few, "label", valid=valid)
     alone = boosting.boost(rows, BoostingSettings(max_rounds=7), "label", valid=valid)
     assert (dealt.train_rmse, dealt.valid_rmse) == (alone.train_rmse, alone.valid_rmse)
+    for limit in (1000, 100_000):
+        bare = boosting.boost(rows, BoostingSettings(max_rounds=2, rows_per_task=limit), "label", keep_trees=False)
+        assert bare.model.rounds == 0 and len(bare.train_rmse) == 2
     assert [t.value.tolist() for t in dealt.model.trees] == [t.value.tolist() for t in alone.model.trees]
     # The rows of both frames are kept at the start and after rounds 3 and 6, and nothing stays behind.
-    assert len(removed) == 2 * 3 and all(removed)
+    assert len(removed) == 2 * 3 + 1 and all(removed)
     assert not any(os.path.exists(folder.removeprefix("file:")) for folder in removed)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
 
