@@ -3,11 +3,13 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendcast.models import boosting
 from spendcast.models.boosting import BoostingSettings
+from spendcast.models.trees import histograms
 from spendcast.plans import forecast_jobs as fj
 
 
@@ -163,5 +165,37 @@ def test_a_level_of_a_dealt_tree_is_one_stage(spark):
             context.setLocalProperty("spark.jobGroup.id", None)
         return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"dealt-{rounds}"))
 
-    # Two more rounds: five levels and the errors of each.
-    assert stages(3) - stages(1) == 2 * (5 + 1)
+    # Two more rounds: five levels of each. The errors of up to ten rounds are one stage.
+    assert stages(3) - stages(1) == 2 * 5
+
+
+def test_a_dealt_refit_grows_only_the_chosen_rounds(spark, monkeypatch):
+    # Made-up rows for the test, too many for one task under the first settings.
+    rows = spark.range(3000).select(
+        F.col("id").alias("role_id"),
+        F.array(*[(F.xxhash64("id", F.lit(i)) % 100).cast("double") for i in range(3)]).alias("features"),
+    )
+    rows = rows.withColumn("label", F.col("features")[0] + F.xxhash64("role_id", F.lit("noise")) % 200)
+    train, valid = rows.where("role_id % 2 = 0"), rows.where("role_id % 2 = 1")
+    grown, add = [], boosting.RowsOnCluster.add
+    monkeypatch.setattr(boosting.RowsOnCluster, "add", lambda own, tree: (grown.append(own.plan.frames), add(own, tree))[1])
+    settings = BoostingSettings(learning_rate=0.5, max_rounds=40, patience=3, rows_per_task=1000, store_every=2)
+    run, refit = boosting.boost_with_refit(train, valid, settings, "label")
+    alone = BoostingSettings(learning_rate=0.5, max_rounds=40, patience=3)
+    run_alone, refit_alone = boosting.boost_with_refit(train, valid, alone, "label")
+    assert (run.stop, run.valid_rmse) == (run_alone.stop, run_alone.valid_rmse)
+    assert [t.value.tolist() for t in refit.trees] == [t.value.tolist() for t in refit_alone.trees]
+    assert grown.count(1) == refit.rounds == run.stop.best_round
+
+
+@pytest.mark.parametrize("rows", [0, 50, 20_000])
+def test_histograms_of_few_and_many_rows(rows):
+    rng = np.random.default_rng(1)
+    columns, residual = rng.integers(0, 32, (5, rows), dtype=np.uint8), rng.integers(-9, 9, rows).astype(float)
+    slot, features = rng.integers(-1, 2, rows), np.array([0, 2, 4])
+    sums, counts = histograms(columns, features, residual, slot, 2, 32)
+    for at, feature in enumerate(features):
+        for node in range(2):
+            for value in range(32):
+                here = (slot == node) & (columns[feature] == value)
+                assert (sums[node, at, value], counts[node, at, value]) == (residual[here].sum(), here.sum())
