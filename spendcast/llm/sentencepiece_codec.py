@@ -31,8 +31,8 @@ from spendcast.llm.tables import corpus_table, release_memory
 from spendcast.llm.words import flat_ranges, hash_spans, mix, text_buffers, text_slices
 
 SPACE_MARK = "▁"
-# Text is encoded in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+# Text is encoded in slices of about this many bytes; a worker needs about a hundred times as much memory.
+SLICE_BYTES = 1 << 18
 _SEPARATOR = 0xFF  # never part of UTF-8
 _NONE, _START, _UNKNOWN = -3, -2, -1
 _CACHE_BITS = 20
@@ -222,22 +222,29 @@ class Encoder:
             values = ranks[:n] * np.uint64(n + 1) + ranks[depth : depth + n]
             suffixes, depth = np.argsort(values), 2 * depth
 
+        # The first 8 bytes find most pieces; only longer ones go on within their range.
+        in_order = heads[suffixes]
+        first = np.searchsorted(in_order, self.keys[:, 0])
+        last = np.searchsorted(in_order, self.keys[:, 0] | ~self.masks[:, 0], side="right")
+        longer = np.flatnonzero((self.lengths[self.piece_ids] > 8) & (first < last))
+        keys, masks = self.keys[longer], self.masks[longer]
+
         def bound(after: bool) -> np.ndarray:
-            low, high = np.zeros(len(self.keys), int), np.full(len(self.keys), n)
+            low, high = first[longer], last[longer]
             while (low < high).any():
                 middle = (low + high) // 2
                 at = suffixes[np.minimum(middle, n - 1)]
                 less, equal = np.zeros(len(at), bool), np.ones(len(at), bool)
-                for w in range(width):
-                    still = np.flatnonzero(equal & (self.masks[:, w] > 0)) if w else slice(None)
-                    head = heads[at[still] + 8 * w] & self.masks[still, w]
-                    less[still] = head < self.keys[still, w]
-                    equal[still] = head == self.keys[still, w]
+                for w in range(1, width):
+                    still = np.flatnonzero(equal & (masks[:, w] > 0))
+                    head = heads[at[still] + 8 * w] & masks[still, w]
+                    less[still] = head < keys[still, w]
+                    equal[still] = head == keys[still, w]
                 go_up = (less | equal if after else less) & (low < high)
                 low, high = np.where(go_up, middle + 1, low), np.where(go_up | (low >= high), high, middle)
             return low
 
-        first, last = bound(False), bound(True)
+        first[longer], last[longer] = bound(False), bound(True)
         return suffixes[flat_ranges(first, last - first)], np.repeat(self.piece_ids, last - first)
 
     def encode_words(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

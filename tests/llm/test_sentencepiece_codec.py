@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,19 @@ def test_long_words_equal_those_of_the_library(model, reference):
     assert got == [reference.encode(t) for t in texts]
 
 
+def test_encoding_takes_little_memory(model):
+    rng = random.Random(5)
+    texts = pa.array(["".join(rng.choices("etaoinshrdlu  ", k=1000)) for _ in range(2000)])
+    encoder = Encoder(model)
+    encoder.encode(texts[:10])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_decoding_gives_the_text_back(model, reference):
     texts = [t for t in ODD if "▁" not in t] + random_texts(reference, 50)
     ids = Encoder(model).encode(pa.array(texts))
